@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from loadwright.session import shuffle_partitions
 
 
-def keep_best(df: DataFrame, key: Column, order: list[Column]) -> DataFrame:
+def keep_best(df: DataFrame, key: Column | list[Column], order: list[Column]) -> DataFrame:
     """One whole row per key value: the first by `order` (a total order). NULL keys form one group."""
-    w = Window.partitionBy(key).orderBy(*order)
+    keys = key if isinstance(key, list) else [key]
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

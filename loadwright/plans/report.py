@@ -79,14 +79,17 @@ def valid_lines(cleaned: DataFrame) -> DataFrame:
 
 
 def load_report(spark: SparkSession, folder: str, week: str | dt.date = DEFAULT_WEEK,
-                on_invalid: str = "set_aside", on_bad_header: str = "set_aside") -> DataFrame:
+                on_invalid: str = "set_aside", on_bad_header: str = "set_aside",
+                repair: bool = False) -> DataFrame:
     """One week's export files as clean, typed, keyed invoice lines; repeats stay.
 
     Files with rejected headers contribute nothing (or raise, with
     on_bad_header='raise'); lines with an invalid cell are set aside (or
     the load fails before anything is written, with on_invalid='raise').
+    repair accepts a file whose one unknown header stands for its one missing
+    column.
     """
-    week_files = require_week_files(spark, folder, week)
+    week_files = require_week_files(spark, folder, week, repair)
     if on_bad_header == "raise":
         raise_on_rejected_headers(week_files)
     files = week_files.where(F.col("accepted"))

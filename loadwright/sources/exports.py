@@ -77,15 +77,20 @@ def headers_accepted(headers: Column | str = "headers") -> Column:
     return F.coalesce(out, F.lit(False))
 
 
-def catalog(files: DataFrame) -> DataFrame:
+def catalog(files: DataFrame, repair: bool = False) -> DataFrame:
     """Every received file with its folder, name, week, copy number and usability.
 
     copy numbers the copies of one path by arrival (ties by file_id). The
-    window runs over the small file table, partitioned by path.
+    window runs over the small file table, partitioned by path. With repair,
+    a file with exactly one missing and one unknown header name is accepted
+    as if that header carried the missing name.
     """
     name = file_name()
     by_path = Window.partitionBy("file_path").orderBy("received_at", "file_id")
     accepted = headers_accepted()
+    if repair:
+        mapped = mapped_headers("headers")
+        accepted = accepted | ((F.size(missing_names(mapped)) == 1) & (F.size(unknown_names(mapped)) == 1))
     return (files
             .withColumn("dc", dc_folder())
             .withColumn("name", name)
@@ -133,9 +138,10 @@ class MissingWeekError(LookupError):
     """A load asked for a week that has no export file."""
 
 
-def require_week_files(spark: SparkSession, folder: str, week: str | dt.date) -> DataFrame:
+def require_week_files(spark: SparkSession, folder: str, week: str | dt.date,
+                       repair: bool = False) -> DataFrame:
     """The catalog rows of one week's files; raises MissingWeekError when there is none."""
-    files = catalog(read_table(spark, folder, "export_files")).where(
+    files = catalog(read_table(spark, folder, "export_files"), repair).where(
         F.col("week") == F.lit(as_date(week)))
     if files.isEmpty():
         raise MissingWeekError(f"no export file for the week ending {as_date(week).isoformat()}")
