@@ -10,7 +10,9 @@ would put a hot key in one task, so it first range-partitions on
 (key, order): one hot key is spread over several ranges, each range numbers
 its own rows, and a small table of per-range offsets (at most two keys per
 range can cross a range boundary, so it holds at most 2 x partitions rows and
-is safe to broadcast) turns local numbers into ranks within the key.
+is safe to broadcast) turns local numbers into ranks within the key. The
+ranged rows are checkpointed once (to the cluster's checkpoint folder), so the
+offsets and the local numbers are computed from the same range assignment.
 """
 
 from __future__ import annotations
@@ -41,9 +43,12 @@ def number_within(df: DataFrame, key: Column, order: list[Column], name: str = "
     """
     spark = df.sparkSession
     parts = partitions or shuffle_partitions(spark)
+    # Range bounds come from sampling, so every reader must see one materialised copy:
+    # a reliable checkpoint fixes each row's range id (and cuts the lineage).
     ranged = (df.withColumn("_sk", _sort_key(key))
               .repartitionByRange(parts, F.col("_sk").asc(), *order)
-              .withColumn("_part", F.spark_partition_id()))
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
 
     # Keys that can cross a range boundary: the first and last key of each range.
     bounds = ranged.groupBy("_part").agg(F.min("_sk").alias("lo"), F.max("_sk").alias("hi"))

@@ -151,3 +151,80 @@ cells AS (
   WHERE week IS NOT NULL AND accepted
 )
 SELECT file_id, line_no, Record, "column", value, reason FROM cells WHERE "column" IS NOT NULL"""
+
+_SOURCES = {n: src for n, (src, _, _) in _CELLS.items()}
+
+WEEKLY_EXPORT_SELECT = f"""WITH {FILES},
+weeks AS (SELECT CAST(w AS DATE) AS week FROM generate_series(TIMESTAMP '2023-01-07', TIMESTAMP '2024-12-28',
+                                                                 INTERVAL 7 DAY) t(w))
+SELECT weeks.week, f.file_id, f.file_path, f.received_at FROM weeks LEFT JOIN files f ON f.week = weeks.week"""
+
+EXPORT_FILE_CATALOG = f"""WITH {FILES}
+SELECT file_id,
+       CASE WHEN contains(file_path, 'exports/') THEN split_part(split_part(file_path, 'exports/', -1), '/', 1) END AS dc,
+       name, week,
+       CAST(row_number() OVER (PARTITION BY file_path ORDER BY received_at, file_id) AS INTEGER) AS copy,
+       (week IS NOT NULL AND accepted) AS usable
+FROM files"""
+
+CLEAN_MONEY = f"""WITH {CLEANED_LINES}
+SELECT file_id, line_no, c.column, c.raw, c.amount, c.valid FROM keyed, LATERAL (SELECT unnest([
+  {{'column': 'average_unit_price', 'raw': average_unit_price, 'amount': UnitPrice, 'valid': ok_UnitPrice}},
+  {{'column': 'average_unit_cost', 'raw': average_unit_cost, 'amount': UnitCost, 'valid': ok_UnitCost}},
+  {{'column': 'ext_price', 'raw': ext_price, 'amount': ExtPrice, 'valid': ok_ExtPrice}},
+  {{'column': 'ext_cost', 'raw': ext_cost, 'amount': ExtCost, 'valid': ok_ExtCost}}]) AS c)"""
+
+CLEAN_QUANTITY = f"""WITH {CLEANED_LINES}
+SELECT file_id, line_no, c.column, c.raw, c.quantity, c.valid FROM keyed, LATERAL (SELECT unnest([
+  {{'column': 'qty_ordered', 'raw': qty_ordered, 'quantity': Ordered, 'valid': ok_Ordered}},
+  {{'column': 'qty_shipped', 'raw': qty_shipped, 'quantity': Shipped, 'valid': ok_Shipped}}]) AS c)"""
+
+CLEAN_IDENTIFIER = f"""WITH {CLEANED_LINES}
+SELECT file_id, line_no, c.column, c.raw, c.value, c.valid FROM keyed, LATERAL (SELECT unnest([
+  {{'column': 'invoice_no', 'raw': invoice_no, 'value': Invoice, 'valid': true}},
+  {{'column': 'customer_no', 'raw': customer_no, 'value': Customer, 'valid': ok_Customer}},
+  {{'column': 'dc_item_no', 'raw': dc_item_no, 'value': Item, 'valid': ok_Item}},
+  {{'column': 'brand_item_no', 'raw': brand_item_no, 'value': Product, 'valid': ok_Product}}]) AS c)"""
+
+CLEAN_SHIP_DATE = f"""WITH {CLEANED_LINES}
+SELECT file_id, line_no, invoice_date AS raw, ShipDate AS ship_date, ok_ShipDate AS valid FROM keyed"""
+
+RECORD_KEY = f"""WITH {CLEANED_LINES}
+SELECT file_id, line_no, Record FROM keyed"""
+
+CONFORM_TYPES = f"""WITH {CLEANED_LINES}
+SELECT file_id, line_no, Record, Invoice,
+       CASE WHEN ok_ShipDate THEN ShipDate END AS ShipDate,
+       CASE WHEN ok_Account THEN Account END AS Account,
+       CASE WHEN ok_Customer THEN Customer END AS Customer,
+       CASE WHEN ok_Item THEN Item END AS Item,
+       CASE WHEN ok_Product THEN Product END AS Product,
+       Description, Ordered, Shipped, UnitPrice, UnitCost, ExtPrice, ExtCost
+FROM keyed"""
+
+QUARANTINED_LINES = f"""WITH {CLEANED_LINES},
+tagged AS (
+  SELECT *, CASE WHEN week IS NULL THEN 'no_week' WHEN NOT coalesce(accepted, false) THEN 'bad_header'
+                 WHEN NOT line_ok THEN 'invalid_value' END AS reason
+  FROM keyed
+)
+SELECT file_id, line_no, reason,
+       CASE WHEN reason = 'invalid_value' THEN list_filter([
+         {", ".join(f"CASE WHEN NOT ok_{n} THEN '{n}' END" for n in _CELLS)}], lambda x: x IS NOT NULL)
+       ELSE []::VARCHAR[] END AS bad_columns,
+       invoice_no, invoice_date, store, customer_no, dc_item_no, brand_item_no, brand_item_description,
+       qty_ordered, qty_shipped, average_unit_price, average_unit_cost, ext_price, ext_cost, notes
+FROM tagged WHERE reason IS NOT NULL"""
+
+PREVIEW = f"""WITH {REPORT_LINES}
+SELECT file_id, line_no, {STORED} FROM report WHERE week = DATE '2023-01-07' ORDER BY file_id, line_no LIMIT 5"""
+
+TABLE_SCAN = f"""WITH {STORED_TABLE}
+SELECT * FROM stored"""
+
+SANITIZE = f"""WITH {STORED_TABLE}
+SELECT id, Record, split_part(Invoice, '.', 1) AS Invoice, ShipDate, Account,
+       split_part(Customer, '.', 1) AS Customer, split_part(Item, '.', 1) AS Item,
+       split_part(Product, '.', 1) AS Product, Description, Ordered, Shipped,
+       UnitPrice, UnitCost, ExtPrice, ExtCost
+FROM stored"""
