@@ -88,11 +88,6 @@ def union_by_name(spark: SparkSession, folder: str, week: str | dt.date = DEFAUL
     return both.select("id", *LINE_ID, *STORED_COLUMNS)
 
 
-def table_append(spark: SparkSession, folder: str, week: str | dt.date = DEFAULT_WEEK) -> DataFrame:
-    """Stored rows and a week's report rows together, repeats kept (before deduplication)."""
-    return stored_only(stored_rows(spark, folder)).unionByName(stored_only(load_report(spark, folder, week)))
-
-
 def incremental_merge(deduped: DataFrame, report: DataFrame) -> DataFrame:
     """Append a report to an already deduplicated table, ranking only the keys it touches.
 

@@ -51,3 +51,12 @@ SELECT weeks.week,
        (SELECT count(*) FROM report r WHERE r.week = weeks.week) - (SELECT count(*) FROM kept k WHERE k.week = weeks.week)
          AS superseded
 FROM weeks"""
+
+STREAM_FILE_COUNTS = f"""WITH {CLEANED_LINES},
+per_file AS (
+  SELECT file_id, count(*) AS lines,
+         count(*) FILTER (WHERE week IS NOT NULL AND accepted AND line_ok) AS loaded,
+         count(DISTINCT Record) FILTER (WHERE week IS NOT NULL AND accepted AND line_ok) AS keys
+  FROM keyed GROUP BY file_id)
+SELECT f.file_id, f.week, lines, loaded, lines - loaded AS set_aside, keys, loaded - keys AS repeats
+FROM files f JOIN per_file USING (file_id)"""

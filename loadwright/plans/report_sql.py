@@ -228,3 +228,9 @@ SELECT id, Record, split_part(Invoice, '.', 1) AS Invoice, ShipDate, Account,
        split_part(Product, '.', 1) AS Product, Description, Ordered, Shipped,
        UnitPrice, UnitCost, ExtPrice, ExtCost
 FROM stored"""
+
+CSV_EXPORT_SCAN = "SELECT " + ", ".join(
+    f"CAST({c} AS VARCHAR) AS {c}" if c in ("file_id", "line_no") else f"nullif({c}, '') AS {c}"
+    for c in ("file_id", "line_no", "invoice_no", "invoice_date", "store", "customer_no", "dc_item_no",
+              "brand_item_no", "brand_item_description", "qty_ordered", "qty_shipped", "average_unit_price",
+              "average_unit_cost", "ext_price", "ext_cost", "notes")) + " FROM export_lines"
