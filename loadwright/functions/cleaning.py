@@ -8,7 +8,7 @@ runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.contract import MISSING_TOKENS
@@ -16,6 +16,9 @@ from loadwright.contract import MISSING_TOKENS
 # A decimal number: optional sign, digits with an optional point or a point and digits,
 # optional exponent.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+# A number with at most 13 integer digits and 2 decimals: its nearest double lies within
+# 0.001 of it (half an ulp below 1e13), so rounding that double to cents gives the number itself.
+PLAIN_CENTS = r"^[+-]?([0-9]{1,13}([.][0-9]{0,2})?|[.][0-9]{1,2})$"
 # An optional sign and digits.
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 # Date forms: month/day/year with '/' or '-', or year-month-day with '-'.
@@ -64,9 +67,9 @@ def money(c: Column | str) -> tuple[Column, Column]:
     """
     c = col(c)
     token = first_token(F.translate(c, "($),", "-"))
-    parsed = F.when(token.rlike(DECIMAL_NUMBER), cents(token.try_cast("double")))
     missing = is_missing(c)
-    return F.when(~missing, parsed), missing | parsed.isNotNull()
+    parsed = _value_from_token("money", c, token)
+    return parsed, missing | parsed.isNotNull()
 
 
 def quantity(c: Column | str) -> tuple[Column, Column]:
@@ -139,3 +142,54 @@ def strip_leading_zeros(c: Column | str) -> Column:
     """All-ASCII-digit text without its leading zeros ('00123' gives '123', '000' gives '0')."""
     c = col(c)
     return F.when(c.rlike(r"^[0-9]+$"), F.regexp_replace(c, r"^0+(?=[0-9])", "")).otherwise(c)
+
+
+def _token_of(kind: str, c: Column) -> Column | None:
+    """The intermediate text a rule parses, or None when the rule needs none."""
+    if kind == "money":
+        return first_token(F.translate(c, "($),", "-"))
+    if kind == "quantity":
+        return first_token(F.substring_index(F.translate(c, "(),", "-"), ".", 1))
+    return None
+
+
+def _value_from_token(kind: str, raw: Column, token: Column) -> Column:
+    missing = is_missing(raw)
+    if kind == "money":
+        # Most amounts are plain cents and are read as decimals directly; only other
+        # numbers (more decimals, an exponent, very large) go through the double.
+        return (F.when(missing, F.lit(None))
+                .when(token.rlike(PLAIN_CENTS), token.try_cast("decimal(18,2)"))
+                .when(token.rlike(DECIMAL_NUMBER), cents(token.try_cast("double"))))
+    return F.when(~missing & token.rlike(WHOLE_NUMBER), token.try_cast("smallint"))
+
+
+
+def add_cleaned(df: DataFrame, specs: list[tuple[str, str, str, int | None]]) -> DataFrame:
+    """Add cleaned columns to df, each rule evaluated once per cell.
+
+    specs holds (name, kind, raw column, max length). For each spec the result
+    gains `name` (the cleaned value) and `name__ok` (whether the raw cell can be
+    loaded). The work is split over three projections (tokens, values, flags);
+    each later one refers to the columns of the one before more than once, so
+    the optimizer keeps them apart instead of repeating the regular
+    expressions and the number formatting in every place they are used.
+    """
+    tokens = {f"{n}__tok": _token_of(k, col(src)) for n, k, src, _ in specs if _token_of(k, col(src)) is not None}
+    out = df.withColumns(tokens) if tokens else df
+    values = {}
+    for name, kind, src, max_length in specs:
+        if f"{name}__tok" in tokens:
+            values[name] = _value_from_token(kind, col(src), F.col(f"{name}__tok"))
+        else:
+            values[name] = clean_cell(kind, src, max_length)[0]
+    out = out.withColumns(values)
+    flags = {}
+    for name, kind, src, max_length in specs:
+        value = F.col(name)
+        if kind in ("identifier", "text"):
+            flags[f"{name}__ok"] = (F.lit(True) if max_length is None
+                                   else F.coalesce(F.length(value) <= max_length, F.lit(True)))
+        else:
+            flags[f"{name}__ok"] = is_missing(src) | value.isNotNull()
+    return out.withColumns(flags).drop(*tokens.keys())

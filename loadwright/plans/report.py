@@ -10,12 +10,13 @@ values and set-aside lines is a filter or an explode over that projection.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.contract import EXPORT_FIELDS, FIELDS, RAW_COLUMNS, STORED_COLUMNS
-from loadwright.functions.cleaning import clean_cell, identifier, money, present, quantity, ship_date
+from loadwright.functions.cleaning import add_cleaned, clean_cell, identifier, money, present, quantity, ship_date
 from loadwright.functions.keys import record_key
 from loadwright.operators.sizing import restrict_to_keys
 from loadwright.sources.exports import DEFAULT_WEEK, as_date, catalog, require_week_files
@@ -34,22 +35,29 @@ class RejectedHeadersError(ValueError):
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """Every export line with its 13 cleaned columns, Record, and the names of bad cells.
+    """Every export line with its 13 cleaned columns, Record, and its invalid cells.
 
-    Adds `bad_columns` (stored names of invalid cells, in stored order) and
-    `bad_reasons` (the matching reason: 'unparseable' or 'too_long'). Raw cells
-    are kept so that reports can show them.
+    Adds `line_ok` (every cell can be loaded) and `bad_cells`: one struct (column, value, reason) per cell that cannot
+    be loaded, in stored order; reason is 'unparseable' or 'too_long'. Raw
+    cells are kept so that reports can show them.
     """
-    cleaned, bad = {}, []
+    specs = [(f.name, f.kind, f.source, f.max_length) for f in EXPORT_FIELDS]
+    out = add_cleaned(lines, specs)
+    bad = [F.when(~F.col(f"{f.name}__ok"),
+                  F.struct(F.lit(f.name).alias("column"), F.col(f.source).alias("value"),
+                           F.lit("too_long" if f.max_length else "unparseable").alias("reason")))
+           for f in EXPORT_FIELDS]
+    line_ok = F.lit(True)
     for f in EXPORT_FIELDS:
-        value, ok = clean_cell(f.kind, f.source, f.max_length)
-        cleaned[f.name] = value
-        reason = "too_long" if f.max_length else "unparseable"
-        bad.append(F.when(~ok, F.struct(F.lit(f.name).alias("column"), F.col(f.source).alias("value"),
-                                        F.lit(reason).alias("reason"))))
-    out = lines.withColumns(cleaned)
-    out = out.withColumn("Record", record_key("Account", "Invoice", "Item"))
-    return out.withColumn("bad_cells", F.filter(F.array(*bad), lambda x: x.isNotNull()))
+        line_ok = line_ok & F.col(f"{f.name}__ok")
+    out = out.withColumns({"Record": record_key("Account", "Invoice", "Item"), "line_ok": line_ok,
+                           "bad_cells": F.filter(F.array(*bad), lambda x: x.isNotNull())})
+    out = out.drop(*[f"{f.name}__ok" for f in EXPORT_FIELDS])
+    # Counting lines read and lines valid here also keeps later filters on line_ok above this
+    # point: Catalyst does not push a filter through an observation, so it reads the flag
+    # instead of running every parser a second time below the projections.
+    return out.observe(f"cleaned_lines_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("lines"),
+                       F.count_if("line_ok").alias("valid"))
 
 
 def report_columns(df: DataFrame) -> DataFrame:
@@ -75,7 +83,7 @@ def lines_of_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFr
 
 
 def valid_lines(cleaned: DataFrame) -> DataFrame:
-    return cleaned.where(F.size("bad_cells") == 0)
+    return cleaned.where(F.col("line_ok"))
 
 
 def load_report(spark: SparkSession, folder: str, week: str | dt.date = DEFAULT_WEEK,
