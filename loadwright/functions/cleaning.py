@@ -32,9 +32,15 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_MISSING_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+
 def is_missing(c: Column | str) -> Column:
     """True when the cell is NULL or exactly one of the missing tokens."""
-    c = col(c)
+    if isinstance(c, str):
+        # One parsed expression instead of a literal object per token.
+        name = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"{name} IS NULL OR {name} IN ({_MISSING_SQL})")
     return c.isNull() | c.isin(*MISSING_TOKENS)
 
 
@@ -113,14 +119,18 @@ def ship_date(c: Column | str) -> tuple[Column, Column]:
     date that does not exist ('2/30/2024') gives NULL.
     """
     c = col(c)
+    missing = is_missing(c)
+    parsed = _parse_date(c)
+    return F.when(~missing, parsed), missing | parsed.isNotNull()
+
+
+def _parse_date(c: Column) -> Column:
     mdy = c.rlike(MDY_DATE)
     y = F.when(mdy, F.regexp_extract(c, MDY_DATE, 4)).otherwise(F.regexp_extract(c, YMD_DATE, 1))
     m = F.when(mdy, F.regexp_extract(c, MDY_DATE, 1)).otherwise(F.regexp_extract(c, YMD_DATE, 2))
     d = F.when(mdy, F.regexp_extract(c, MDY_DATE, 3)).otherwise(F.regexp_extract(c, YMD_DATE, 3))
     iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    parsed = F.when(mdy | c.rlike(YMD_DATE), F.try_to_date(iso, "yyyy-MM-dd"))
-    missing = is_missing(c)
-    return F.when(~missing, parsed), missing | parsed.isNotNull()
+    return F.when(mdy | c.rlike(YMD_DATE), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def clean_cell(kind: str, c: Column | str, max_length: int | None = None) -> tuple[Column, Column]:
@@ -154,7 +164,10 @@ def _token_of(kind: str, c: Column) -> Column | None:
 
 
 def _value_from_token(kind: str, raw: Column, token: Column) -> Column:
-    missing = is_missing(raw)
+    return _parse_token(kind, is_missing(raw), token)
+
+
+def _parse_token(kind: str, missing: Column, token: Column) -> Column:
     if kind == "money":
         # Most amounts are plain cents and are read as decimals directly; only other
         # numbers (more decimals, an exponent, very large) go through the double.
@@ -170,19 +183,32 @@ def add_cleaned(df: DataFrame, specs: list[tuple[str, str, str, int | None]]) ->
 
     specs holds (name, kind, raw column, max length). For each spec the result
     gains `name` (the cleaned value) and `name__ok` (whether the raw cell can be
-    loaded). The work is split over three projections (tokens, values, flags);
-    each later one refers to the columns of the one before more than once, so
-    the optimizer keeps them apart instead of repeating the regular
-    expressions and the number formatting in every place they are used.
+    loaded). The work is split over three projections (missing flags and
+    tokens, values, validity); each later one refers to the columns of the one
+    before more than once, so the optimizer keeps them apart instead of
+    repeating the regular expressions and the number formatting wherever
+    they are used, and the expression trees stay small.
     """
-    tokens = {f"{n}__tok": _token_of(k, col(src)) for n, k, src, _ in specs if _token_of(k, col(src)) is not None}
-    out = df.withColumns(tokens) if tokens else df
+    first = {}
+    for name, kind, src, _ in specs:
+        first[f"{name}__miss"] = is_missing(src)
+        token = _token_of(kind, col(src))
+        if token is not None:
+            first[f"{name}__tok"] = token
+    out = df.withColumns(first)
     values = {}
     for name, kind, src, max_length in specs:
-        if f"{name}__tok" in tokens:
-            values[name] = _value_from_token(kind, col(src), F.col(f"{name}__tok"))
+        missing = F.col(f"{name}__miss")
+        if f"{name}__tok" in first:
+            values[name] = _parse_token(kind, missing, F.col(f"{name}__tok"))
+        elif kind == "identifier":
+            values[name] = F.when(~missing, identifier_text(src))
+        elif kind == "text":
+            values[name] = F.when(~missing, col(src))
+        elif kind == "date":
+            values[name] = F.when(~missing, _parse_date(col(src)))
         else:
-            values[name] = clean_cell(kind, src, max_length)[0]
+            raise ValueError(f"no cleaner for kind {kind!r}")
     out = out.withColumns(values)
     flags = {}
     for name, kind, src, max_length in specs:
@@ -191,5 +217,6 @@ def add_cleaned(df: DataFrame, specs: list[tuple[str, str, str, int | None]]) ->
             flags[f"{name}__ok"] = (F.lit(True) if max_length is None
                                    else F.coalesce(F.length(value) <= max_length, F.lit(True)))
         else:
-            flags[f"{name}__ok"] = is_missing(src) | value.isNotNull()
-    return out.withColumns(flags).drop(*tokens.keys())
+            flags[f"{name}__ok"] = F.col(f"{name}__miss") | value.isNotNull()
+    helpers = [c for c in first]
+    return out.withColumns(flags).drop(*helpers)

@@ -18,7 +18,7 @@ from loadwright.operators.dedup import keep_best, number_within
 from loadwright.operators.sizing import join_checked, restrict_to_keys
 from loadwright.plans.loads import full_rebuild_from_exports
 from loadwright.plans.report import LINE_ID, all_weeks_report, clean_lines, lines_of_files, valid_lines
-from loadwright.sources.exports import SPAN_END, SPAN_START, catalog
+from loadwright.sources.exports import SPAN_END, SPAN_START, catalog, file_facts
 from loadwright.sources.tables import read_table, table_scan
 
 SOURCE_ID = ("id",) + LINE_ID
@@ -121,7 +121,7 @@ def product_description_conflicts(spark: SparkSession, folder: str) -> DataFrame
 
 def dot_cut_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Different item codes on one invoice that share a key once cut at the first '.'."""
-    files = catalog(read_table(spark, folder, "export_files")).where(F.col("usable"))
+    files = file_facts(read_table(spark, folder, "export_files")).where(F.col("usable"))
     lines = valid_lines(clean_lines(lines_of_files(spark, folder, files)))
     raw_item = F.regexp_replace("dc_item_no", r"\.0$", "")
     return (lines.groupBy("Record")
@@ -217,7 +217,7 @@ def late_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """For each distribution centre folder, the weeks of the span without a usable export file."""
-    cat = catalog(read_table(spark, folder, "export_files"))
+    cat = file_facts(read_table(spark, folder, "export_files"))
     span = F.sequence(F.lit(SPAN_START), F.lit(SPAN_END), F.expr("INTERVAL 7 DAYS"))
     grid = cat.select("dc").where(F.col("dc").isNotNull()).distinct().select("dc", F.explode(span).alias("week"))
     per_week = (cat.where(F.col("week").isNotNull()).groupBy("dc", "week")
@@ -228,9 +228,9 @@ def missing_weeks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _corrections(spark: SparkSession, folder: str) -> DataFrame:
-    files = catalog(read_table(spark, folder, "export_files")).where(F.col("usable"))
+    files = file_facts(read_table(spark, folder, "export_files")).where(F.col("usable"))
     lines = valid_lines(clean_lines(lines_of_files(spark, folder, files)))
-    lines = join_checked(lines, files.select("file_id", "received_at"), "file_id")
+    lines = lines.join(files.select("file_id", "received_at"), "file_id")
     arrival = F.struct("received_at", "file_id", "line_no")
     per_key = (lines.withColumn("key", folded("Record")).groupBy("key")
                .agg(F.count_distinct("file_id").alias("files"),

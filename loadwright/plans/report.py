@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from loadwright.contract import EXPORT_FIELDS, FIELDS, RAW_COLUMNS, STORED_COLUMNS
 from loadwright.functions.cleaning import add_cleaned, clean_cell, identifier, money, present, quantity, ship_date
 from loadwright.functions.keys import record_key
-from loadwright.operators.sizing import restrict_to_keys
-from loadwright.sources.exports import DEFAULT_WEEK, as_date, catalog, require_week_files
+from loadwright.operators.sizing import PUSHDOWN_VALUE_LIMIT, column_in
+from loadwright.sources.exports import DEFAULT_WEEK, as_date, file_facts, require_week_files
 from loadwright.sources.tables import read_table
 
 LINE_ID = ("file_id", "line_no")
@@ -69,19 +69,32 @@ def report_columns(df: DataFrame) -> DataFrame:
 
 def accepted_week_files(files: DataFrame, week: str | dt.date | None = None) -> DataFrame:
     """Catalog rows of files a load can use: a week in the name and accepted headers."""
-    cat = catalog(files).where(F.col("usable"))
+    cat = file_facts(files).where(F.col("usable"))
     if week is not None:
         cat = cat.where(F.col("week") == F.lit(as_date(week)))
     return cat
 
 
 def lines_of_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
-    """Export lines of the given catalog rows, with the file's week attached."""
+    """Export lines of the given catalog rows, with the file's week attached.
+
+    The file table is small next to the lines; Spark's size estimate makes
+    this a broadcast join and falls back to a sort-merge join beyond its
+    threshold.
+    """
     lines = read_table(spark, folder, "export_lines")
-    lines = restrict_to_keys(lines, files.select("file_id"), "file_id")
     return lines.join(files.select("file_id", "week"), "file_id")
 
 
+def lines_of_ids(spark: SparkSession, folder: str, file_ids: list[int]) -> DataFrame:
+    """Export lines of a short list of files, pruned in the scan by an IN filter."""
+    lines = read_table(spark, folder, "export_lines")
+    if len(file_ids) <= PUSHDOWN_VALUE_LIMIT:
+        return lines.where(column_in("file_id", file_ids))
+    ids = spark.createDataFrame([(i,) for i in file_ids], "file_id bigint")
+    return lines.join(ids, "file_id", "left_semi")
+
+
 def valid_lines(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.col("line_ok"))
 
@@ -98,25 +111,17 @@ def load_report(spark: SparkSession, folder: str, week: str | dt.date = DEFAULT_
     column.
     """
     week_files = require_week_files(spark, folder, week, repair)
-    if on_bad_header == "raise":
-        raise_on_rejected_headers(week_files)
-    files = week_files.where(F.col("accepted"))
-    cleaned = clean_lines(lines_of_files(spark, folder, files))
+    rejected = [f for f in week_files if not f.accepted]
+    if on_bad_header == "raise" and rejected:
+        detail = "; ".join(f"{r.file_path}: missing {', '.join(r.missing)}" for r in rejected)
+        raise RejectedHeadersError(f"export files lack required columns: {detail}")
+    ids = [f.file_id for f in week_files if f.accepted]
+    cleaned = clean_lines(lines_of_ids(spark, folder, ids).withColumn("week", F.lit(as_date(week))))
     if on_invalid == "raise":
         raise_on_invalid(cleaned)
     return report_columns(valid_lines(cleaned))
 
 
-def raise_on_rejected_headers(week_files: DataFrame) -> None:
-    from loadwright.sources.exports import mapped_headers, missing_names
-    rejected = (week_files.where(~F.col("accepted"))
-                .select("file_id", "file_path", missing_names(mapped_headers("headers")).alias("missing"))
-                .limit(20).collect())
-    if rejected:
-        detail = "; ".join(f"{r.file_path}: missing {', '.join(r.missing)}" for r in rejected)
-        raise RejectedHeadersError(f"export files lack required columns: {detail}")
-
-
 def raise_on_invalid(cleaned: DataFrame) -> None:
     sample = invalid_cells(cleaned).limit(20).collect()
     if sample:
@@ -159,7 +164,7 @@ def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
     week), 'bad_header' (required columns missing) and 'invalid_value';
     bad_columns lists the stored names of invalid cells for the last.
     """
-    cat = catalog(read_table(spark, folder, "export_files")).select("file_id", "week", "accepted")
+    cat = file_facts(read_table(spark, folder, "export_files")).select("file_id", "week", "accepted")
     lines = read_table(spark, folder, "export_lines")
     # The catalog has one row per file: far smaller than the lines, joined on file_id.
     joined = lines.join(cat, "file_id", "left")

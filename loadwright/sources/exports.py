@@ -77,16 +77,13 @@ def headers_accepted(headers: Column | str = "headers") -> Column:
     return F.coalesce(out, F.lit(False))
 
 
-def catalog(files: DataFrame, repair: bool = False) -> DataFrame:
-    """Every received file with its folder, name, week, copy number and usability.
+def file_facts(files: DataFrame, repair: bool = False) -> DataFrame:
+    """Every received file with its folder, name, week, header acceptance and usability.
 
-    copy numbers the copies of one path by arrival (ties by file_id). The
-    window runs over the small file table, partitioned by path. With repair,
-    a file with exactly one missing and one unknown header name is accepted
-    as if that header carried the missing name.
+    With repair, a file with exactly one missing and one unknown header name
+    is accepted as if that header carried the missing name.
     """
     name = file_name()
-    by_path = Window.partitionBy("file_path").orderBy("received_at", "file_id")
     accepted = headers_accepted()
     if repair:
         mapped = mapped_headers("headers")
@@ -95,11 +92,20 @@ def catalog(files: DataFrame, repair: bool = False) -> DataFrame:
             .withColumn("dc", dc_folder())
             .withColumn("name", name)
             .withColumn("week", week_of_name(name))
-            .withColumn("copy", F.row_number().over(by_path))
             .withColumn("accepted", accepted)
             .withColumn("usable", F.col("week").isNotNull() & accepted))
 
 
+def catalog(files: DataFrame, repair: bool = False) -> DataFrame:
+    """file_facts plus the copy number of each file among the files sent under its path.
+
+    copy numbers the copies of one path by arrival (ties by file_id); the
+    window runs over the small file table, partitioned by path.
+    """
+    by_path = Window.partitionBy("file_path").orderBy("received_at", "file_id")
+    return file_facts(files, repair).withColumn("copy", F.row_number().over(by_path))
+
+
 def export_file_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue every received export file: folder, week, copy number, usable by a load."""
     return catalog(read_table(spark, folder, "export_files")).select(
@@ -139,10 +145,17 @@ class MissingWeekError(LookupError):
 
 
 def require_week_files(spark: SparkSession, folder: str, week: str | dt.date,
-                       repair: bool = False) -> DataFrame:
-    """The catalog rows of one week's files; raises MissingWeekError when there is none."""
-    files = catalog(read_table(spark, folder, "export_files"), repair).where(
+                       repair: bool = False) -> list:
+    """The files named for one week (id, path, acceptance, missing columns); raises
+    MissingWeekError when there is none.
+
+    One week has one file per distribution centre plus resends: a small list
+    of metadata, gathered in one job and used to prune the scan of lines.
+    """
+    files = file_facts(read_table(spark, folder, "export_files"), repair).where(
         F.col("week") == F.lit(as_date(week)))
-    if files.isEmpty():
+    rows = files.select("file_id", "file_path", "accepted",
+                        missing_names(mapped_headers("headers")).alias("missing")).collect()
+    if not rows:
         raise MissingWeekError(f"no export file for the week ending {as_date(week).isoformat()}")
-    return files
+    return rows
