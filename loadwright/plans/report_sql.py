@@ -234,3 +234,7 @@ CSV_EXPORT_SCAN = "SELECT " + ", ".join(
     for c in ("file_id", "line_no", "invoice_no", "invoice_date", "store", "customer_no", "dc_item_no",
               "brand_item_no", "brand_item_description", "qty_ordered", "qty_shipped", "average_unit_price",
               "average_unit_cost", "ext_price", "ext_cost", "notes")) + " FROM export_lines"
+
+SQL_QUERY_STORE_SUMMARY = f"""WITH {STORED_TABLE}
+SELECT Account, count(*) AS rows, sum(Shipped) AS shipped, sum(ExtPrice) AS ext_price
+FROM stored WHERE Shipped >= 1 GROUP BY Account"""
