@@ -88,15 +88,25 @@ def union_by_name(spark: SparkSession, folder: str, week: str | dt.date = DEFAUL
     return both.select("id", *LINE_ID, *STORED_COLUMNS)
 
 
+def id_to_index(spark: SparkSession, folder: str, week: str | dt.date = DEFAULT_WEEK) -> DataFrame:
+    """Merge inputs with the stored surrogate key renamed from id to index (NULL on report rows)."""
+    stored = table_scan(spark, folder).withColumnRenamed("id", "index")
+    report = load_report(spark, folder, week).withColumnRenamed("id", "index")
+    both = stored.unionByName(report, allowMissingColumns=True)
+    return both.select("index", *LINE_ID, *STORED_COLUMNS)
+
+
 def incremental_merge(deduped: DataFrame, report: DataFrame) -> DataFrame:
     """Append a report to an already deduplicated table, ranking only the keys it touches.
 
     The report's keys are few next to the table's, so the table is split by a
     size-checked broadcast semi/anti join: untouched rows pass through without
     a shuffle, and only the touched keys' rows meet the report in a window.
+    The report feeds the size check, both joins and the window, so it is
+    checkpointed once instead of being cleaned four times.
     """
     deduped = stored_only(deduped).withColumn("_fk", folded("Record"))
-    report = stored_only(report).withColumn("_fk", folded("Record"))
+    report = stored_only(report).withColumn("_fk", folded("Record")).checkpoint(eager=True)
     touched = report.select("_fk").distinct()
     untouched = join_checked(deduped, touched, "_fk", "left_anti")
     affected = join_checked(deduped, touched, "_fk", "left_semi")
@@ -106,6 +116,11 @@ def incremental_merge(deduped: DataFrame, report: DataFrame) -> DataFrame:
 
 def incremental_append_load(spark: SparkSession, folder: str,
                             week: str | dt.date = DEFAULT_WEEK) -> DataFrame:
-    """The append load over a deduplicated stored table, ranking only keys the week touches."""
-    deduped = table_dedup(spark, folder)
+    """The append load over a deduplicated stored table, ranking only keys the week touches.
+
+    The deduplicated table stands for the stored table of a running system,
+    so it is materialised once (a checkpoint) rather than recomputed by each
+    of the two branches that read it.
+    """
+    deduped = table_dedup(spark, folder).checkpoint(eager=True)
     return incremental_merge(deduped, load_report(spark, folder, week))

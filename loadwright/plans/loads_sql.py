@@ -45,3 +45,11 @@ SELECT NULL::BIGINT, file_id, line_no, {STORED} FROM report WHERE week = {_WEEK}
 
 TABLE_APPEND = f"""WITH {REPORT_LINES}, {STORED_TABLE}
 SELECT {STORED} FROM stored UNION ALL SELECT {STORED} FROM report WHERE week = {_WEEK}"""
+
+ID_TO_INDEX = f"""WITH {REPORT_LINES}, {STORED_TABLE}
+SELECT id AS "index", NULL::BIGINT AS file_id, NULL::INTEGER AS line_no, {STORED} FROM stored
+UNION ALL
+SELECT NULL::BIGINT, file_id, line_no, {STORED} FROM report WHERE week = {_WEEK}"""
+
+TYPED_TABLE_CREATE = f"""WITH {STORED_TABLE}
+SELECT {STORED} FROM stored"""
