@@ -178,24 +178,14 @@ def _parse_token(kind: str, missing: Column, token: Column) -> Column:
 
 
 
-def add_cleaned(df: DataFrame, specs: list[tuple[str, str, str, int | None]]) -> DataFrame:
-    """Add cleaned columns to df, each rule evaluated once per cell.
-
-    specs holds (name, kind, raw column, max length). For each spec the result
-    gains `name` (the cleaned value) and `name__ok` (whether the raw cell can be
-    loaded). The work is split over three projections (missing flags and
-    tokens, values, validity); each later one refers to the columns of the one
-    before more than once, so the optimizer keeps them apart instead of
-    repeating the regular expressions and the number formatting wherever
-    they are used, and the expression trees stay small.
-    """
+def _cleaning_columns(specs: tuple[tuple[str, str, str, int | None], ...]) -> tuple[dict, dict, dict]:
+    """The three projections of add_cleaned, as column expressions (see there)."""
     first = {}
     for name, kind, src, _ in specs:
         first[f"{name}__miss"] = is_missing(src)
         token = _token_of(kind, col(src))
         if token is not None:
             first[f"{name}__tok"] = token
-    out = df.withColumns(first)
     values = {}
     for name, kind, src, max_length in specs:
         missing = F.col(f"{name}__miss")
@@ -209,7 +199,6 @@ def add_cleaned(df: DataFrame, specs: list[tuple[str, str, str, int | None]]) ->
             values[name] = F.when(~missing, _parse_date(col(src)))
         else:
             raise ValueError(f"no cleaner for kind {kind!r}")
-    out = out.withColumns(values)
     flags = {}
     for name, kind, src, max_length in specs:
         value = F.col(name)
@@ -218,5 +207,36 @@ def add_cleaned(df: DataFrame, specs: list[tuple[str, str, str, int | None]]) ->
                                    else F.coalesce(F.length(value) <= max_length, F.lit(True)))
         else:
             flags[f"{name}__ok"] = F.col(f"{name}__miss") | value.isNotNull()
-    helpers = [c for c in first]
-    return out.withColumns(flags).drop(*helpers)
+    return first, values, flags
+
+
+_BUILT: dict = {}
+
+
+def cached_columns(build, *key):
+    """Column expressions built once per Spark context and reused by every plan that needs them.
+
+    Building an expression costs a round trip to the JVM per node; the cleaning
+    projections have thousands of nodes, and plans are built many times.
+    """
+    from pyspark import SparkContext
+    context = SparkContext._active_spark_context
+    slot = (id(context), build.__name__) + key
+    if slot not in _BUILT:
+        _BUILT[slot] = build(*key)
+    return _BUILT[slot]
+
+
+def add_cleaned(df: DataFrame, specs: list[tuple[str, str, str, int | None]]) -> DataFrame:
+    """Add cleaned columns to df, each rule evaluated once per cell.
+
+    specs holds (name, kind, raw column, max length). For each spec the result
+    gains `name` (the cleaned value) and `name__ok` (whether the raw cell can be
+    loaded). The work is split over three projections (missing flags and
+    tokens, values, validity); each later one refers to the columns of the one
+    before more than once, so the optimizer keeps them apart instead of
+    repeating the regular expressions and the number formatting wherever
+    they are used, and the expression trees stay small.
+    """
+    first, values, flags = cached_columns(_cleaning_columns, tuple(specs))
+    return df.withColumns(first).withColumns(values).withColumns(flags).drop(*first.keys())

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.contract import EXPORT_FIELDS, FIELDS, RAW_COLUMNS, STORED_COLUMNS
-from loadwright.functions.cleaning import add_cleaned, clean_cell, identifier, money, present, quantity, ship_date
+from loadwright.functions.cleaning import add_cleaned, cached_columns, clean_cell, identifier, money, present, quantity, ship_date
 from loadwright.functions.keys import record_key
 from loadwright.operators.sizing import PUSHDOWN_VALUE_LIMIT, column_in
 from loadwright.sources.exports import DEFAULT_WEEK, as_date, file_facts, require_week_files
@@ -34,15 +34,7 @@ class RejectedHeadersError(ValueError):
     """A load met an export file whose headers lack required columns."""
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Every export line with its 13 cleaned columns, Record, and its invalid cells.
-
-    Adds `line_ok` (every cell can be loaded) and `bad_cells`: one struct (column, value, reason) per cell that cannot
-    be loaded, in stored order; reason is 'unparseable' or 'too_long'. Raw
-    cells are kept so that reports can show them.
-    """
-    specs = [(f.name, f.kind, f.source, f.max_length) for f in EXPORT_FIELDS]
-    out = add_cleaned(lines, specs)
+def _line_columns() -> dict:
     bad = [F.when(~F.col(f"{f.name}__ok"),
                   F.struct(F.lit(f.name).alias("column"), F.col(f.source).alias("value"),
                            F.lit("too_long" if f.max_length else "unparseable").alias("reason")))
@@ -50,8 +42,20 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     line_ok = F.lit(True)
     for f in EXPORT_FIELDS:
         line_ok = line_ok & F.col(f"{f.name}__ok")
-    out = out.withColumns({"Record": record_key("Account", "Invoice", "Item"), "line_ok": line_ok,
-                           "bad_cells": F.filter(F.array(*bad), lambda x: x.isNotNull())})
+    return {"Record": record_key("Account", "Invoice", "Item"), "line_ok": line_ok,
+            "bad_cells": F.filter(F.array(*bad), lambda x: x.isNotNull())}
+
+
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """Every export line with its 13 cleaned columns, Record, and its invalid cells.
+
+    Adds `line_ok` (every cell can be loaded) and `bad_cells`: one struct
+    (column, value, reason) per cell that cannot be loaded, in stored order;
+    reason is 'unparseable' or 'too_long'. Raw cells are kept so that reports
+    can show them.
+    """
+    specs = [(f.name, f.kind, f.source, f.max_length) for f in EXPORT_FIELDS]
+    out = add_cleaned(lines, specs).withColumns(cached_columns(_line_columns))
     out = out.drop(*[f"{f.name}__ok" for f in EXPORT_FIELDS])
     # Counting lines read and lines valid here also keeps later filters on line_ok above this
     # point: Catalyst does not push a filter through an observation, so it reads the flag
