@@ -6,13 +6,15 @@ so even a key holding a third of all rows sends at most one row per map
 partition through the exchange.
 
 number_within ranks every row of its key (rank 2, 3, ...). A plain window
-would put a hot key in one task, so it first range-partitions on
-(key, order): one hot key is spread over several ranges, each range numbers
-its own rows, and a small table of per-range offsets (at most two keys per
-range can cross a range boundary, so it holds at most 2 x partitions rows and
-is safe to broadcast) turns local numbers into ranks within the key. The
-ranged rows are checkpointed once (to the cluster's checkpoint folder), so the
-offsets and the local numbers are computed from the same range assignment.
+would put a hot key in one task, so keys above a size threshold are
+range-partitioned on (key, order): one hot key is spread over several
+ranges, each range numbers its own rows, and a small table of per-range
+offsets (at most two keys per range can cross a range boundary, so it holds
+at most 2 x partitions rows and is safe to broadcast) turns local numbers
+into ranks within the key. The ranged rows are checkpointed once (to the
+cluster's checkpoint folder), so the offsets and the local numbers are
+computed from the same range assignment. Ordinary keys take one plain
+window.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadwright.operators.sizing import BROADCAST_ROW_LIMIT, has_at_most
 from loadwright.session import shuffle_partitions
 
 
@@ -35,18 +38,45 @@ def _sort_key(key: Column) -> Column:
     return F.struct(key.isNotNull().alias("present"), F.coalesce(key, F.lit("")).alias("value"))
 
 
+# A key with more rows than this is ranked by the range-split path instead of a plain window.
+HOT_GROUP_ROWS = 1_000_000
+
+
 def number_within(df: DataFrame, key: Column, order: list[Column], name: str = "rank",
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Add `name`: 1, 2, ... within each key value, by `order` (which must be total).
 
-    Skew-safe: no key is ever gathered into a single task.
+    Skew-safe: no key with more than `hot_rows` rows is gathered into a single
+    task. Rows per key are counted first (combined map-side); ordinary keys
+    are numbered by a plain window, the hot ones by ranges. When no key is
+    hot, that is one shuffle; when the hot keys are too many to broadcast,
+    every key takes the range path.
     """
-    spark = df.sparkSession
+    keyed = df.withColumn("_sk", _sort_key(key))
+    sizes = keyed.groupBy("_sk").agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.where(F.col("_n") > hot_rows).select("_sk")
+    if hot.isEmpty():
+        return _plain_number(keyed, order, name)
+    if not has_at_most(hot, BROADCAST_ROW_LIMIT):
+        return _ranged_number(keyed, order, name, partitions)
+    hot = F.broadcast(hot)
+    ordinary = _plain_number(keyed.join(hot, "_sk", "left_anti"), order, name)
+    heavy = _ranged_number(keyed.join(hot, "_sk", "left_semi"), order, name, partitions)
+    return ordinary.unionByName(heavy)
+
+
+def _plain_number(keyed: DataFrame, order: list[Column], name: str) -> DataFrame:
+    w = Window.partitionBy("_sk").orderBy(*order)
+    return keyed.withColumn(name, F.row_number().over(w)).drop("_sk")
+
+
+def _ranged_number(keyed: DataFrame, order: list[Column], name: str, partitions: int | None) -> DataFrame:
+    """Number rows within `_sk` by range partitions over (key, order), for keys of any size."""
+    spark = keyed.sparkSession
     parts = partitions or shuffle_partitions(spark)
     # Range bounds come from sampling, so every reader must see one materialised copy:
     # a reliable checkpoint fixes each row's range id (and cuts the lineage).
-    ranged = (df.withColumn("_sk", _sort_key(key))
-              .repartitionByRange(parts, F.col("_sk").asc(), *order)
+    ranged = (keyed.repartitionByRange(parts, F.col("_sk").asc(), *order)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint(eager=True))
 

@@ -63,14 +63,14 @@ def test_result_does_not_depend_on_partitioning(spark):
         assert kept(df.repartition(n), True) == base
 
 
-@pytest.mark.parametrize("parts", [1, 4, 13])
-def test_ranking_with_a_hot_key_matches_row_number(spark, parts):
+@pytest.mark.parametrize("parts,hot_rows", [(1, 100), (4, 100), (13, 100), (4, 10), (4, 10_000), (4, 5)])
+def test_ranking_with_a_hot_key_matches_row_number(spark, parts, hot_rows):
     # One key holds a third of the rows; NULL keys and NULL order values are present too.
     rows = [("hot" if i % 3 == 0 else (None if i % 17 == 0 else f"k{i % 40}"), (i * 7919) % 101 if i % 11 else None, i)
             for i in range(3000)]
     df = spark.createDataFrame(rows, "k string, v int, id int")
     order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
-    got = number_within(df, F.col("k"), order, name="rank", partitions=parts)
+    got = number_within(df, F.col("k"), order, name="rank", partitions=parts, hot_rows=hot_rows)
     want = df.withColumn("want", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
     joined = got.join(want, "id")
     assert joined.count() == 3000
@@ -89,3 +89,14 @@ def test_keep_best_matches_brute_force(spark):
         if k not in brute or s < brute[k][0]:
             brute[k] = (s, r.Record, r.Invoice)
     assert {(r.Record, r.Invoice) for r in best.collect()} == {(v[1], v[2]) for v in brute.values()}
+
+
+def test_ranking_when_hot_keys_are_too_many_to_broadcast(spark, monkeypatch):
+    import loadwright.operators.dedup as dedup
+    monkeypatch.setattr(dedup, "BROADCAST_ROW_LIMIT", 2)
+    rows = [(f"k{i % 30}", (i * 31) % 17, i) for i in range(900)]
+    df = spark.createDataFrame(rows, "k string, v int, id int")
+    order = [F.col("v").asc(), F.col("id").asc()]
+    got = dedup.number_within(df, F.col("k"), order, name="rank", partitions=5, hot_rows=10)
+    want = df.withColumn("want", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    assert got.join(want, "id").where(F.col("rank") != F.col("want")).count() == 0
