@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.operators.sizing import BROADCAST_ROW_LIMIT, has_at_most
-from loadwright.session import shuffle_partitions
+from loadwright.session import materialize, shuffle_partitions
 
 
 def keep_best(df: DataFrame, key: Column | list[Column], order: list[Column]) -> DataFrame:
@@ -76,9 +76,8 @@ def _ranged_number(keyed: DataFrame, order: list[Column], name: str, partitions:
     parts = partitions or shuffle_partitions(spark)
     # Range bounds come from sampling, so every reader must see one materialised copy:
     # a reliable checkpoint fixes each row's range id (and cuts the lineage).
-    ranged = (keyed.repartitionByRange(parts, F.col("_sk").asc(), *order)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = materialize(keyed.repartitionByRange(parts, F.col("_sk").asc(), *order)
+                         .withColumn("_part", F.spark_partition_id()))
 
     # Keys that can cross a range boundary: the first and last key of each range.
     bounds = ranged.groupBy("_part").agg(F.min("_sk").alias("lo"), F.max("_sk").alias("hi"))

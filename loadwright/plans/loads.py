@@ -22,6 +22,7 @@ from loadwright.functions.keys import best_first, folded
 from loadwright.operators.dedup import keep_best
 from loadwright.operators.sizing import join_checked
 from loadwright.plans.report import LINE_ID, all_weeks_report, load_report
+from loadwright.session import materialize
 from loadwright.sources.exports import DEFAULT_WEEK
 from loadwright.sources.tables import sanitize_stored, stored_rows, table_scan
 
@@ -106,7 +107,7 @@ def incremental_merge(deduped: DataFrame, report: DataFrame) -> DataFrame:
     checkpointed once instead of being cleaned four times.
     """
     deduped = stored_only(deduped).withColumn("_fk", folded("Record"))
-    report = stored_only(report).withColumn("_fk", folded("Record")).checkpoint(eager=True)
+    report = materialize(stored_only(report).withColumn("_fk", folded("Record")))
     touched = report.select("_fk").distinct()
     untouched = join_checked(deduped, touched, "_fk", "left_anti")
     affected = join_checked(deduped, touched, "_fk", "left_semi")
@@ -122,5 +123,5 @@ def incremental_append_load(spark: SparkSession, folder: str,
     so it is materialised once (a checkpoint) rather than recomputed by each
     of the two branches that read it.
     """
-    deduped = table_dedup(spark, folder).checkpoint(eager=True)
+    deduped = materialize(table_dedup(spark, folder))
     return incremental_merge(deduped, load_report(spark, folder, week))

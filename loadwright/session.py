@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
@@ -24,16 +24,40 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder the cluster names for checkpoints (spark.checkpoint.dir).
 
     Staged tables and checkpoints go there, never to a machine-local temporary
-    folder, so that they survive the loss of an executor.
+    folder, so that they survive the loss of an executor. Only a local-mode
+    session without a setting gets a fresh folder of its own: there the one
+    machine's disk is the shared storage.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before staging writes")
-    return root.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before staging writes")
+        import tempfile
+        root = tempfile.mkdtemp(prefix="loadwright-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder, without a trailing '/'."""
+    return ensure_checkpoint_dir(spark).rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write df once to the shared checkpoint folder and continue from that copy.
+
+    Every later reader sees the same rows (even when the plan holds sampled or
+    otherwise nondeterministic steps), and the lineage is cut, so a lost
+    executor costs a re-read, not a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
