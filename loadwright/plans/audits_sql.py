@@ -104,7 +104,7 @@ FROM j WHERE column_count > 0"""
 
 LATE_ARRIVING_FILES = f"""WITH {FILES},
 c AS (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY received_at, file_id) AS copy FROM files)
-SELECT file_id, file_path, week, received_at,
+SELECT file_id, file_path, week, timezone('UTC', received_at) AS received_at,
        CAST(floor(epoch_us(received_at - CAST(week AS TIMESTAMP)) / 86400000000.0) AS INTEGER) AS days_late,
        copy > 1 AS resent
 FROM c WHERE week IS NOT NULL AND (received_at > CAST(week AS TIMESTAMP) + INTERVAL 7 DAY OR copy > 1)"""

@@ -157,7 +157,8 @@ _SOURCES = {n: src for n, (src, _, _) in _CELLS.items()}
 WEEKLY_EXPORT_SELECT = f"""WITH {FILES},
 weeks AS (SELECT CAST(w AS DATE) AS week FROM generate_series(TIMESTAMP '2023-01-07', TIMESTAMP '2024-12-28',
                                                                  INTERVAL 7 DAY) t(w))
-SELECT weeks.week, f.file_id, f.file_path, f.received_at FROM weeks LEFT JOIN files f ON f.week = weeks.week"""
+SELECT weeks.week, f.file_id, f.file_path, timezone('UTC', f.received_at) AS received_at
+FROM weeks LEFT JOIN files f ON f.week = weeks.week"""
 
 EXPORT_FILE_CATALOG = f"""WITH {FILES}
 SELECT file_id,
