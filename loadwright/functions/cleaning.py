@@ -21,9 +21,8 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 PLAIN_CENTS = r"^[+-]?([0-9]{1,13}([.][0-9]{0,2})?|[.][0-9]{1,2})$"
 # An optional sign and digits.
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-# Date forms: month/day/year with '/' or '-', or year-month-day with '-'.
-MDY_DATE = r"^([0-9]{1,2})([/-])([0-9]{1,2})\2([0-9]{4})$"
-YMD_DATE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+# Date forms: month/day/year with '/' or '-' (one kind per date), or year-month-day with '-'.
+DATE_SHAPE = r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})$"
 # The first whitespace-separated token of a text.
 FIRST_TOKEN = r"^\s*(\S+)"
 
@@ -115,22 +114,27 @@ def text(c: Column | str, max_length: int | None = None) -> tuple[Column, Column
 def ship_date(c: Column | str) -> tuple[Column, Column]:
     """Invoice date text to a date: 'M/d/yyyy', 'M-d-yyyy' or 'yyyy-M-d', whole text only.
 
-    The parts are pulled out with a pattern, padded, and parsed strictly, so a
-    date that does not exist ('2/30/2024') gives NULL.
+    The text's shape is checked once, its parts are split apart, padded and
+    parsed strictly, so a date that does not exist ('2/30/2024') gives NULL.
     """
     c = col(c)
     missing = is_missing(c)
-    parsed = _parse_date(c)
+    parsed = _date_from_parts(_date_parts(c))
     return F.when(~missing, parsed), missing | parsed.isNotNull()
 
 
-def _parse_date(c: Column) -> Column:
-    mdy = c.rlike(MDY_DATE)
-    y = F.when(mdy, F.regexp_extract(c, MDY_DATE, 4)).otherwise(F.regexp_extract(c, YMD_DATE, 1))
-    m = F.when(mdy, F.regexp_extract(c, MDY_DATE, 1)).otherwise(F.regexp_extract(c, YMD_DATE, 2))
-    d = F.when(mdy, F.regexp_extract(c, MDY_DATE, 3)).otherwise(F.regexp_extract(c, YMD_DATE, 3))
+def _date_parts(c: Column) -> Column:
+    """The three numbers of a date-shaped text, in written order; NULL for any other text."""
+    return F.when(c.rlike(DATE_SHAPE), F.split(F.translate(c, "/", "-"), "-"))
+
+
+def _date_from_parts(parts: Column) -> Column:
+    year_first = F.length(parts[0]) == 4
+    y = F.when(year_first, parts[0]).otherwise(parts[2])
+    m = F.when(year_first, parts[1]).otherwise(parts[0])
+    d = F.when(year_first, parts[2]).otherwise(parts[1])
     iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(mdy | c.rlike(YMD_DATE), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(parts.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def clean_cell(kind: str, c: Column | str, max_length: int | None = None) -> tuple[Column, Column]:
@@ -155,7 +159,9 @@ def strip_leading_zeros(c: Column | str) -> Column:
 
 
 def _token_of(kind: str, c: Column) -> Column | None:
-    """The intermediate text a rule parses, or None when the rule needs none."""
+    """The intermediate value a rule parses, or None when the rule needs none."""
+    if kind == "date":
+        return _date_parts(c)
     if kind == "money":
         return first_token(F.translate(c, "($),", "-"))
     if kind == "quantity":
@@ -168,6 +174,8 @@ def _value_from_token(kind: str, raw: Column, token: Column) -> Column:
 
 
 def _parse_token(kind: str, missing: Column, token: Column) -> Column:
+    if kind == "date":
+        return F.when(~missing, _date_from_parts(token))
     if kind == "money":
         # Most amounts are plain cents and are read as decimals directly; only other
         # numbers (more decimals, an exponent, very large) go through the double.
@@ -195,8 +203,6 @@ def _cleaning_columns(specs: tuple[tuple[str, str, str, int | None], ...]) -> tu
             values[name] = F.when(~missing, identifier_text(src))
         elif kind == "text":
             values[name] = F.when(~missing, col(src))
-        elif kind == "date":
-            values[name] = F.when(~missing, _parse_date(col(src)))
         else:
             raise ValueError(f"no cleaner for kind {kind!r}")
     flags = {}
