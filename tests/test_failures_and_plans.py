@@ -74,3 +74,25 @@ def test_week_report_scan_is_pruned_by_file(spark, data_dir):
     text = report.load_report(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", text)
     assert any(re.search(r"(In|EqualTo)\(file_id", p) for p in pushed), pushed
+
+
+def test_rejected_header_raises_naming_every_missing_column(spark, scratch):
+    headers = [h for h in EXPORT_HEADERS if h not in ("Store", "Ext Cost")] + ["Stor", "Ext. Cost"]
+    files = [(1, "exports/dc-001/Week Ending 01-06-2024.csv", dt.datetime(2024, 1, 8), headers)]
+    # An invented line under a misspelt header.
+    lines = [(1, 1, "5001", "1/2/2024", "101", "9001", "77", "700", "Crust", "10", "8", "$1", "$1", "$8", "$8", None)]
+    folder = write_tables(spark, f"{scratch}/in", files, lines)
+    assert report.load_report(spark, folder, "2024-01-06").count() == 0
+    with pytest.raises(report.RejectedHeadersError, match="Account, ExtCost"):
+        report.load_report(spark, folder, "2024-01-06", on_bad_header="raise")
+
+
+def test_repair_loads_a_file_with_one_misspelt_header(spark, scratch):
+    headers = [h if h != "Qty Shipped" else "Qty Shiped" for h in EXPORT_HEADERS]
+    files = [(1, "exports/dc-001/Week Ending 01-06-2024.csv", dt.datetime(2024, 1, 8), headers)]
+    # An invented line under a misspelt header.
+    lines = [(1, 1, "5001", "1/2/2024", "101", "9001", "77", "700", "Crust", "10", "8", "$1", "$1", "$8", "$8", None)]
+    folder = write_tables(spark, f"{scratch}/in", files, lines)
+    assert report.load_report(spark, folder, "2024-01-06").count() == 0
+    repaired = report.load_report(spark, folder, "2024-01-06", repair=True).collect()
+    assert [(r.Record, r.Shipped) for r in repaired] == [("101.5001.77", 8)]
