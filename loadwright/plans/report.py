@@ -114,6 +114,9 @@ def load_report(spark: SparkSession, folder: str, week: str | dt.date = DEFAULT_
     repair accepts a file whose one unknown header stands for its one missing
     column.
     """
+    for option, value in (("on_invalid", on_invalid), ("on_bad_header", on_bad_header)):
+        if value not in ("set_aside", "raise"):
+            raise ValueError(f"{option} must be 'set_aside' or 'raise', not {value!r}")
     week_files = require_week_files(spark, folder, week, repair)
     rejected = [f for f in week_files if not f.accepted]
     if on_bad_header == "raise" and rejected:
