@@ -9,26 +9,28 @@ from loadwright.contract import FIELDS, STORED_COLUMNS
 from loadwright.functions.cleaning import cents, identifier_text
 
 
-# Tables that are small and read whole (the file catalog, the request log) are not spread.
-SMALL_TABLES = ("export_files", "load_runs")
+# The large tables, with the columns that identify a row (never NULL): used to spread a scan.
+ROW_IDENTITY = {"export_lines": ("file_id", "line_no"), "invoice_history": ("id",)}
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, by: tuple[str, ...]) -> DataFrame:
     """Spread a scan over the session's cores when its files give fewer input splits.
 
     A Parquet file is split by row groups, so a table written as one large row
     group is read by a single task and everything fused into that stage runs
-    on one core. On a cluster reading many files this is a no-op; the filters
-    and column pruning of the query still reach the scan, below the exchange.
+    on one core. Rows are hashed on their identity columns: deterministic on
+    a retry, with no sort, and the query's filters and column pruning still
+    reach the scan below the exchange. On a cluster reading many files this
+    is a no-op.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores, *by) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder: `<folder>/<name>.parquet`."""
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return df if name in SMALL_TABLES else spread(df)
+    return spread(df, ROW_IDENTITY[name]) if name in ROW_IDENTITY else df
 
 
 def conform_stored(history: DataFrame) -> DataFrame:
