@@ -227,7 +227,7 @@ def cached_columns(build, *key):
     """
     from pyspark import SparkContext
     context = SparkContext._active_spark_context
-    slot = (id(context), build.__name__) + key
+    slot = (context.applicationId if context is not None else None, build.__name__) + key
     if slot not in _BUILT:
         _BUILT[slot] = build(*key)
     return _BUILT[slot]
