@@ -67,3 +67,10 @@ def test_replay_matches_published_runs(spark, exports, scratch):
 
 def test_full_rebuild_equals_sequential_loads(spark, exports):
     assert as_golden(loads.full_rebuild_from_exports(spark, exports)) == GOLDEN
+
+
+def test_rebuild_publishes_table_and_set_aside_lines(spark, exports, scratch):
+    root, aside = f"{scratch}/table", f"{scratch}/aside"
+    assert runs.rebuild_into(spark, exports, root, aside) == 1
+    assert as_golden(read_stored(spark, root)) == GOLDEN
+    assert spark.read.parquet(aside).count() == report.quarantined_lines(spark, exports).count()
