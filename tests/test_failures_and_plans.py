@@ -96,3 +96,10 @@ def test_repair_loads_a_file_with_one_misspelt_header(spark, scratch):
     assert report.load_report(spark, folder, "2024-01-06").count() == 0
     repaired = report.load_report(spark, folder, "2024-01-06", repair=True).collect()
     assert [(r.Record, r.Shipped) for r in repaired] == [("101.5001.77", 8)]
+
+
+def test_key_report_reads_only_the_key_columns(spark, data_dir):
+    text = report.record_key_report(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", text)
+    assert schemas and all("brand_item_description" not in s and "ext_price" not in s for s in schemas)
+    assert any("dc_item_no" in s for s in schemas)
