@@ -10,10 +10,11 @@ whole order, and the place gives the shard.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwright.llm.batches import read_documents
+from loadwright.llm.ranges import range_of
 from loadwright.session import materialize
 
 SHARDS = 24
@@ -44,18 +45,6 @@ def _splitters(rows: DataFrame, total: int, ranges: int) -> list[int]:
     return sorted(set(found))
 
 
-def _range_of(key: Column, splitters: list[int]) -> Column:
-    """How many splitters lie below the key: first among every k-th splitter, then within that stretch."""
-    if not splitters:
-        return F.lit(0)
-    step = max(1, round(len(splitters) ** 0.5))
-    stretches = [splitters[k:k + step] for k in range(0, len(splitters), step)]
-    below = lambda among: F.size(F.filter(among, lambda s: s < key))
-    whole = below(F.array(*[F.lit(s[-1]) for s in stretches]))
-    inside = F.element_at(F.array(*[F.array(*map(F.lit, s)) for s in [*stretches, [splitters[-1]]]]), whole + 1)
-    return F.when(key > splitters[-1], len(splitters)).otherwise(whole * step + below(inside)).cast("int")
-
-
 def assign_shards(docs: DataFrame, shards: int = SHARDS, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """doc_id, size, text_crc32, shard (0 to shards - 1) and slot (0, 1, ... in each shard).
 
@@ -70,7 +59,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, rows_per_range: int = R
     rows = materialize(rows)
     count, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(1))).first()
     ranges = max(4 * shards, -(-count // rows_per_range))
-    ranged = rows.withColumn("_range", _range_of(F.col("_key"), _splitters(rows, total, ranges)))
+    ranged = rows.withColumn("_range", range_of(F.col("_key"), _splitters(rows, total, ranges)))
 
     # Bounded by the number of ranges, as is the table of offsets below.
     full = 4 * max(1, count // ranges)
