@@ -75,7 +75,7 @@ class BytePairCodec:
         self._special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         marks = "|".join(regex.escape(s) for s in sorted(self._special, key=len, reverse=True))
         self._special_split = regex.compile(f"({marks})") if marks else None
-        self._words = WordwiseEncoder(lambda pieces: map(self._packed, pieces))
+        self._words = WordwiseEncoder(lambda pieces: map(self.encode_piece, pieces))
 
         texts = dict(zip(self._vocabulary_id, self._bytes, strict=True))
         texts.update({k: content.encode() for content, k in self._special.items()})
@@ -132,7 +132,8 @@ class BytePairCodec:
                 at -= len(self._bytes[token])
         return tokens
 
-    def _packed(self, piece: str) -> bytes:
+    def encode_piece(self, piece: str) -> bytes:
+        """The packed ids of a short text, without a look at the cache of words."""
         ids: list[int] = []
         for part in self._special_split.split(piece) if self._special_split else [piece]:
             if part in self._special:

@@ -25,8 +25,8 @@ from loadwright.llm.shingles import Shingler
 from loadwright.session import materialize, shuffle_partitions
 
 # Frequent shingles are those that so many of the sampled documents have. They only steer costs.
-SAMPLED_DOCUMENTS = 20_000
-FREQUENT_IN_SAMPLE = 8
+SAMPLED_DOCUMENTS = 5_000
+FREQUENT_IN_SAMPLE = 4
 
 
 def _key_of(hashes: np.ndarray) -> int:
