@@ -59,6 +59,7 @@ class BytePairCodec:
         if len(number) != len(names):
             raise ValueError("two merges make the same token; the pair table needs one origin for each")
         self._bytes = [bytes(letters[c] for c in name) for name in names]
+        self._lengths = [len(token) for token in self._bytes]
         self._vocabulary_id = [vocabulary[name] for name in names]
         self._halves = [(k, k) for k in range(256)] + [(number[a], number[b]) for a, b in merges]
         self._merged = {pair: 256 + k for k, pair in enumerate(self._halves[256:])}
@@ -90,10 +91,7 @@ class BytePairCodec:
         seam. If the two tokens facing each other there could have merged
         earlier than a merge already undone, BPE would have crossed the seam.
         """
-        pair = (left, right)
-        known = self._compatible.get(pair)
-        if known is not None:
-            return known
+        pair = left, right
         latest, answer = len(self._halves), None
         while answer is None:
             if self._merged.get((left, right), latest) < latest:
@@ -110,26 +108,29 @@ class BytePairCodec:
         return answer
 
     def _merge(self, data: bytes) -> list[int]:
-        longest = [0] * len(data)
+        size, lengths, compatible = len(data), self._lengths, self._compatible
+        longest = [0] * size
         for end, (length, token) in self._automaton.iter(data.decode("latin-1")):
             longest[end - length + 1] = token  # ends ascend, so the longest match stays
-        if self._bytes[longest[0]] == data:
-            return [longest[0]]
-        open_ends = [True] * (len(data) + 1)
+        token = longest[0]
+        if lengths[token] == size:
+            return [token]
+        open_ends = [True] * (size + 1)
         tokens: list[int] = []
-        at, token = 0, longest[0]
-        while at < len(data):
-            end = at + len(self._bytes[token])
-            if open_ends[end] and (not tokens or self._fits(tokens[-1], token)):
+        at = 0
+        while at < size:
+            end = at + lengths[token]
+            if open_ends[end] and (not tokens or (fits if (fits := compatible.get((tokens[-1], token))) is not None
+                                                  else self._fits(tokens[-1], token))):
                 tokens.append(token)
                 at = end
-                token = longest[at] if at < len(data) else -1
+                token = longest[at] if at < size else -1
             elif self._shorter[token] >= 0:
                 token = self._shorter[token]
             else:  # nothing continues from here: take the last token back and try a shorter one
                 open_ends[at] = False
                 token = tokens.pop()
-                at -= len(self._bytes[token])
+                at -= lengths[token]
         return tokens
 
     def encode_piece(self, piece: str) -> bytes:
