@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.llm.batches import read_documents, slices, texts_of
-from loadwright.llm.wordwise import WordwiseEncoder
+from loadwright.llm.wordwise import PLAIN_WORD, WordwiseEncoder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -135,6 +136,8 @@ class BytePairCodec:
 
     def encode_piece(self, piece: str) -> bytes:
         """The packed ids of a short text, without a look at the cache of words."""
+        if PLAIN_WORD.fullmatch(piece):
+            return array("I", [self._vocabulary_id[t] for t in self._merge(piece.encode())]).tobytes()
         ids: list[int] = []
         for part in self._special_split.split(piece) if self._special_split else [piece]:
             if part in self._special:
@@ -142,7 +145,7 @@ class BytePairCodec:
             else:
                 for word in SPLIT.findall(part):
                     ids += [self._vocabulary_id[t] for t in self._merge(word.encode())]
-        return np.array(ids, "<u4").tobytes()
+        return array("I", ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers."""

@@ -17,6 +17,7 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A space inside or at the end of a white-space run: cutting there would split a token.
 UNSAFE_SPACE = re.compile(r"\s (?!\S)")
 RUN_AND_WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+PLAIN_WORD = re.compile("[ ]?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 WORD_AND_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]+)")
 
 
@@ -32,6 +33,7 @@ class WordwiseEncoder:
         self._max_cached = max_cached
         self._whole: dict[str, bytes] = {}
         self._spaced: dict[str, bytes] = {}  # keyed by the word, for the piece " word"
+        self._earlier: dict[str, bytes] = {}  # the last full cache, from which words still in use are taken over
 
     def encode(self, texts: list[str]) -> list[bytes]:
         plain = [None if UNSAFE_SPACE.search(text) else text.split(" ") for text in texts]
@@ -50,11 +52,13 @@ class WordwiseEncoder:
                 for words, pieces in zip(plain, runs, strict=True)]
 
     def _learn(self, whole: set[str], spaced: set[str]) -> None:
-        if len(self._whole) + len(self._spaced) > self._max_cached:
-            self._whole.clear()
-            self._spaced.clear()
+        if len(self._whole) + len(self._spaced) > self._max_cached // 2:
+            self._whole, self._earlier, self._spaced = {}, self._spaced, {}
         new_whole = [piece for piece in whole if piece not in self._whole]
         new_spaced = [word for word in spaced if word not in self._spaced]
+        if self._earlier:
+            self._spaced.update((word, self._earlier[word]) for word in new_spaced if word in self._earlier)
+            new_spaced = [word for word in new_spaced if word not in self._spaced]
         # "word," is the word's tokens and then the marks' tokens: encode each word once.
         parts = [m.groups() if (m := WORD_AND_MARKS.fullmatch(" " + word)) else (" " + word,)
                  for word in new_spaced]
