@@ -136,7 +136,7 @@ class BytePairCodec:
 
     def encode_piece(self, piece: str) -> bytes:
         """The packed ids of a short text, without a look at the cache of words."""
-        if PLAIN_WORD.fullmatch(piece):
+        if piece[:1] != "\n" and PLAIN_WORD.fullmatch(piece):
             return array("I", [self._vocabulary_id[t] for t in self._merge(piece.encode())]).tobytes()
         ids: list[int] = []
         for part in self._special_split.split(piece) if self._special_split else [piece]:

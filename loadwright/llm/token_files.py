@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ END_OF_DOCUMENT = 0
 # A file is closed after this many ids (about 128 MB).
 FILE_IDS = 64_000_000
 READ_IDS = 1 << 21
+WORDS_TOGETHER = 2000
 
 _encoders: dict[str, WordwiseEncoder] = {}
 
@@ -35,8 +37,25 @@ def library_encoder(description: str) -> WordwiseEncoder:
         tokenizer = Tokenizer.from_str(description)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        _encoders[description] = WordwiseEncoder(lambda pieces: [
-            array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+        letters = {" ": "Ġ", "\n": "Ċ"}  # how byte-level vocabularies write them
+        begins = {before: np.zeros(1 + max(tokenizer.get_vocab().values()), bool) for before in letters}
+        for before, letter in letters.items():
+            begins[before][[k for token, k in tokenizer.get_vocab().items() if token.startswith(letter)]] = True
+
+        def encode_pieces(pieces: list[str]) -> list[bytes]:
+            return [array("I", e.ids).tobytes()
+                    for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+        def encode_words(words: list[str], before: str) -> list[bytes]:
+            """Encode many words as one text; only the first token of each word begins with `before`."""
+            found: list[bytes] = []
+            for k in range(0, len(words), WORDS_TOGETHER):
+                ids, = encode_pieces([before + before.join(words[k:k + WORDS_TOGETHER])])
+                cuts = 4 * np.flatnonzero(begins[before][np.frombuffer(ids, np.uint32)])
+                found += [ids[a:b] for a, b in pairwise([*cuts.tolist(), len(ids)])]
+            return found
+
+        _encoders[description] = WordwiseEncoder(encode_pieces, encode_words)
     return _encoders[description]
 
 
