@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from loadwright.llm.batches import read_documents, slices, texts_of
 from loadwright.llm.components import connected_components
 from loadwright.llm.segment_signatures import SIMILAR_PERCENT, signatures
 from loadwright.llm.shingles import Shingler
+from loadwright.operators.sizing import join_checked
 from loadwright.session import materialize, shuffle_partitions
 
 # Frequent shingles are those that so many of the sampled documents have. They only steer costs.
@@ -130,34 +132,52 @@ def shared_signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return packed.repartitionById(parts, F.col("part")).mapInArrow(meet, "signature long, set_key long")
 
 
-def sets_for(docs: DataFrame, sets: DataFrame, keys: DataFrame) -> DataFrame:
-    """set_key and its packed hashes, for the given keys."""
+def texts_for(docs: DataFrame, sets: DataFrame, keys: DataFrame) -> DataFrame:
+    """set_key and the compressed text of one document that has that set, for the given keys.
+
+    Texts take less room than their sets when they are moved to be compared.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingler()
+        compressor = zstandard.ZstdCompressor()
         for batch in slices(batches):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("set_key"), pa.array([shingles(t).tobytes() for t in texts_of(batch)], pa.binary())],
-                ["set_key", "hashes"])
+            texts = [compressor.compress(text.encode()) for text in texts_of(batch)]
+            yield pa.RecordBatch.from_arrays([batch.column("set_key"), pa.array(texts, pa.binary())],
+                                             ["set_key", "packed"])
     one_each = sets.join(keys, "set_key", "left_semi").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    chosen = docs.select("doc_id", "text").join(one_each.hint("shuffle_hash"), "doc_id")
-    return chosen.mapInArrow(pack, "set_key long, hashes binary").dropDuplicates(["set_key"])
+    chosen = join_checked(docs.select("doc_id", "text"), one_each, "doc_id")
+    return chosen.select("set_key", "text").mapInArrow(pack, "set_key long, packed binary")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs (a, b) of set keys whose sets are similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles, decompressor = Shingler(), zstandard.ZstdDecompressor()
+        last_key, last = None, None  # pairs of one key often follow each other
         for batch in batches:
             similar = []
-            for one, other in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist(), strict=True):
-                one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-                low, high = sorted((len(one), len(other)))
-                shared = len(np.intersect1d(one, other, assume_unique=True)) if 100 * low >= SIMILAR_PERCENT * high else 0
-                similar.append(100 * shared >= SIMILAR_PERCENT * (low + high - shared))
+            for key, *packed in zip(*(batch.column(c).to_pylist() for c in ("a", "one", "other")), strict=True):
+                if key != last_key:
+                    last_key, last = key, shingles(decompressor.decompress(packed[0]).decode())
+                other = shingles(decompressor.decompress(packed[1]).decode())
+                shared = len(np.intersect1d(last, other, assume_unique=True))
+                similar.append(100 * shared >= SIMILAR_PERCENT * (len(last) + len(other) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    joined = (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("hashes").alias("one")), "a")
-              .join(sets.select(F.col("set_key").alias("b"), F.col("hashes").alias("other")), "b"))
-    return joined.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
+    one = join_checked(texts.select(F.col("set_key").alias("a"), F.col("packed").alias("one")), pairs, "a")
+    both = one.join(texts.select(F.col("set_key").alias("b"), F.col("packed").alias("other")), "b")
+    return both.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
+
+
+def _keys_in(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
+
+
+def _of_similar_size(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose sizes allow them to be similar."""
+    sizes = sets.where("set_key is not null").select("set_key", "n_shingles").distinct()
+    sized = (pairs.join(sizes.toDF("a", "_size"), "a").join(sizes.toDF("b", "_other"), "b"))
+    low, high = F.least("_size", "_other"), F.greatest("_size", "_other")
+    return sized.where(100 * low >= SIMILAR_PERCENT * high).select("a", "b")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -168,11 +188,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     sets = materialize(shingle_sets(docs))
     shared = materialize(shared_signatures(docs, frequent_shingles(docs, sets.count())))
-    packed = materialize(sets_for(docs, sets, shared.select("set_key").distinct()))
-
     first = shared.groupBy("signature").agg(F.min("set_key").alias("a"))
-    stars = shared.join(first, "signature").where("a < set_key").select("a", F.col("set_key").alias("b")).distinct()
-    links = materialize(similar_pairs(stars, packed))
+    stars = materialize(_of_similar_size(
+        shared.join(first, "signature").where("a < set_key").select("a", F.col("set_key").alias("b")).distinct(), sets))
+    links = materialize(similar_pairs(stars, materialize(texts_for(docs, sets, _keys_in(stars)))))
     labels = connected_components(links)
 
     labelled = (shared.join(labels, shared.set_key == labels.node, "left")
@@ -185,7 +204,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                   .select(F.least("one.set_key", "other.set_key").alias("a"),
                           F.greatest("one.set_key", "other.set_key").alias("b")).distinct()
                   .join(stars, ["a", "b"], "left_anti"))
-    more = materialize(similar_pairs(open_pairs, packed))
+    open_pairs = materialize(_of_similar_size(open_pairs, sets))
+    more = materialize(similar_pairs(open_pairs, materialize(texts_for(docs, sets, _keys_in(open_pairs)))))
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
