@@ -25,7 +25,7 @@ LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST_PIECE = 5
 # Bounds of the model: labelled texts it is fitted on, and words and pieces it keeps, for each language.
 TRAINING_TEXTS = 4_000
-KEPT_TERMS = 50_000
+KEPT_TERMS = 20_000
 MAX_CACHED_WORDS = 400_000
 
 

@@ -2,14 +2,15 @@
 
 Two sets whose Jaccard similarity is at least 0.75 differ in at most a seventh
 of their summed sizes. Shingles are dealt into more segments than that by their
-hash, so some segment holds the same shingles in both sets: its content is the
-signature. Only the first few filled segments are needed, one more than the
-differences possible. The number of segments depends on a band of sizes.
-
-Cost decides the allocation: segments of shingles that many documents have
-come last, so that they are seldom used. A set whose shingles fall into too few
-segments is given half as many wider ones, of which one differs by at most one
-shingle; it is indexed with its content and with each shingle left out.
+hash, so some segments hold the same shingles in both sets: their contents are
+the signatures. Only the first few filled segments are needed, one more than
+the differences possible. The number of segments depends on a band of sizes.
+
+Cost decides the allocation. Each set has a few signatures to spare, so that
+similar sets still meet when very common ones are passed over. A set whose
+shingles fall into too few segments is given half as many wider ones, of which
+one differs by at most one shingle; it is indexed with its content and with
+each shingle left out.
 """
 
 from __future__ import annotations
@@ -46,33 +47,29 @@ def slots_of(size: int) -> list[tuple[int, int]]:
 
 
 def segments_in(slot: int) -> int:
-    return (1 << slot) * (4 if slot < 5 else 1)
+    """Enough segments that a set practically always fills those it needs and the spare ones."""
+    return (1 << slot) * (4 if slot < 6 else 2 if slot < 9 else 1)
+
+
+def spare_in(slot: int) -> int:
+    """Similar sets share this many signatures more than one."""
+    return (1 << slot) * 3 // 10 if slot < 9 else (1 << slot) // 10
 
 
 def _deal(hashes: np.ndarray, segments: int) -> np.ndarray:
     return (hashes >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
 
 
-def signatures(hashes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Signatures of a set of ascending hashes; `frequent` holds ascending hashes that many sets have."""
+def signatures(hashes: np.ndarray) -> np.ndarray:
+    """Signatures of a set of ascending hashes."""
     found = []
-    if len(frequent) and len(hashes):
-        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-        common = frequent[at] == hashes
-        hashes = np.concatenate([hashes[~common], hashes[common]])
-        rare = len(hashes) - int(common.sum())
-    else:
-        rare = len(hashes)
     weights = scramble(hashes + _SALT)
     for slot, most in slots_of(len(hashes)) if len(hashes) else []:
-        segments = segments_in(slot)
-        segment = _deal(hashes, segments)
-        segment[rare:] += np.uint64(segments)
+        segment, used = _deal(hashes, segments_in(slot)), most + 1 + spare_in(slot)
         starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
-        end = starts[most + 1] if len(starts) > most + 1 else len(hashes)
-        used = starts[:most + 1]
-        place = segment[used] * _SALT + np.uint64(slot)
-        found.append(scramble(np.add.reduceat(weights[:end], used) ^ scramble(place)))
+        end = starts[used] if len(starts) > used else len(hashes)
+        place = segment[starts[:used]] * _SALT + np.uint64(slot)
+        found.append(scramble(np.add.reduceat(weights[:end], starts[:used]) ^ scramble(place)))
         if len(starts) <= most:
             found.append(_with_deletions(hashes, weights, slot))
     return np.concatenate(found) if found else np.empty(0, np.uint64)

@@ -16,20 +16,16 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwright.llm.batches import read_documents, slices, texts_of
 from loadwright.llm.components import connected_components
-from loadwright.llm.segment_signatures import SIMILAR_PERCENT, signatures
+from loadwright.llm.segment_signatures import SIMILAR_PERCENT, signatures, spare_in
 from loadwright.llm.shingles import Shingler
 from loadwright.operators.sizing import join_checked
 from loadwright.session import materialize, shuffle_partitions
 
-# Frequent shingles are those that so many of the sampled documents have. They only steer costs.
-SAMPLED_DOCUMENTS = 5_000
-FREQUENT_IN_SAMPLE = 4
-
 
 def _key_of(hashes: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(hashes.tobytes()) - (1 << 63)
@@ -49,24 +45,6 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {id_type}, n_shingles long, set_key long")
 
 
-def frequent_shingles(docs: DataFrame, rows: int) -> np.ndarray:
-    """Ascending hashes of shingles found in FREQUENT_IN_SAMPLE sampled documents or more.
-
-    The sample is bounded, and with it the number of such shingles.
-    """
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingler()
-        for batch in slices(batches):
-            hashes, counts = np.unique(np.concatenate([shingles(t) for t in texts_of(batch)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["shingle", "n"])
-
-    share = min(1.0, SAMPLED_DOCUMENTS / max(1, rows))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).select("text")
-    found = (sample.mapInArrow(explode, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= FREQUENT_IN_SAMPLE).select("shingle").toPandas())
-    return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
-
-
 def _by_group(signs: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (signature, key) pairs in order, and whether another key has the same signature."""
     order = np.lexsort((keys, signs))
@@ -77,7 +55,7 @@ def _by_group(signs: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return signs, keys, np.concatenate([[False], same]) | np.concatenate([same, [False]])
 
 
-def shared_signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def shared_signatures(docs: DataFrame) -> DataFrame:
     """signature and set_key of all sets that share a signature with a different set.
 
     Most signatures occur once. They are sent as packed arrays to the task that
@@ -86,14 +64,13 @@ def shared_signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     stands for the batch, so a very common signature stays small where it meets.
     """
     parts = shuffle_partitions(docs.sparkSession)
-    frequent_hashes = docs.sparkSession.sparkContext.broadcast(frequent)
     names = ["part", "known", "signatures", "keys", "owners"]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler()
         for nth, batch in enumerate(slices(batches)):
             sets = {_key_of(s): s for s in map(shingles, texts_of(batch)) if len(s)}
-            signs = [signatures(s, frequent_hashes.value) for s in sets.values()]
+            signs = [signatures(s) for s in sets.values()]
             if not signs:
                 continue
             found, keys, shared = _by_group(
@@ -132,6 +109,25 @@ def shared_signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return packed.repartitionById(parts, F.col("part")).mapInArrow(meet, "signature long, set_key long")
 
 
+def _without_common(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """shared without the most common signatures of each set.
+
+    Similar sets share one signature and a few to spare. So each may leave out
+    as many as are to spare: in the order from common to rare that all sets
+    follow, the rarest signature that two similar sets share stays with both.
+    """
+    shared = materialize(shared.distinct())
+    groups = shared.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sets.where("set_key is not null").groupBy("set_key").agg(F.first("n_shingles").alias("size"))
+    # One value for each power of two; of the two slots a set may be in, take the one with fewer to spare.
+    least = [min(spare_in(max(0, slot - 1)), spare_in(slot)) for slot in range(40)]
+    spare = F.element_at(F.array(*map(F.lit, least)), F.floor(F.log2("size")).cast("int") + 1)
+    order = Window.partitionBy("set_key").orderBy(F.desc("n"), "signature")  # no longer than the set
+    return (shared.join(groups, "signature").join(sizes, "set_key")
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") > spare)
+            .select("signature", "set_key"))
+
+
 def texts_for(docs: DataFrame, sets: DataFrame, keys: DataFrame) -> DataFrame:
     """set_key and the compressed text of one document that has that set, for the given keys.
 
@@ -187,10 +183,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     and is its own component. Equal texts are similar; so are repeated rows.
     """
     sets = materialize(shingle_sets(docs))
-    shared = materialize(shared_signatures(docs, frequent_shingles(docs, sets.count())))
-    first = shared.groupBy("signature").agg(F.min("set_key").alias("a"))
+    shared = materialize(_without_common(shared_signatures(docs), sets))
+    # The set that meets the most others is likeliest to be similar to them: an unedited original.
+    groups = shared.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
+    central = materialize(shared.join(groups, "signature").groupBy("set_key").agg(F.sum("n").alias("n")))
+    first = (shared.join(central, "set_key").groupBy("signature")
+             .agg(F.max(F.struct("n", "set_key")).alias("top")).select("signature", F.col("top.set_key").alias("a")))
     stars = materialize(_of_similar_size(
-        shared.join(first, "signature").where("a < set_key").select("a", F.col("set_key").alias("b")).distinct(), sets))
+        shared.join(first, "signature").where("a <> set_key").select("a", F.col("set_key").alias("b")).distinct(), sets))
     links = materialize(similar_pairs(stars, materialize(texts_for(docs, sets, _keys_in(stars)))))
     labels = connected_components(links)
 
@@ -203,7 +203,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     open_pairs = (one.join(other, "signature").where("one.component < other.component")
                   .select(F.least("one.set_key", "other.set_key").alias("a"),
                           F.greatest("one.set_key", "other.set_key").alias("b")).distinct()
-                  .join(stars, ["a", "b"], "left_anti"))
+                  .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     open_pairs = materialize(_of_similar_size(open_pairs, sets))
     more = materialize(similar_pairs(open_pairs, materialize(texts_for(docs, sets, _keys_in(open_pairs)))))
     if not more.isEmpty():
