@@ -147,7 +147,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     words, or an empty benchmark, match nothing; repeated rows stay apart.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    items = (benchmark.where("item_id is not null")
+             .select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text")))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // PASS_BYTES) or 1
     found = docs.select("doc_id", "text", F.array().cast("array<struct<start:bigint,end:bigint>>").alias("stretches"),

@@ -48,8 +48,8 @@ def _splitters(rows: DataFrame, total: int, ranges: int) -> list[int]:
 def assign_shards(docs: DataFrame, shards: int = SHARDS, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """doc_id, size, text_crc32, shard (0 to shards - 1) and slot (0, 1, ... in each shard).
 
-    Reads doc_id and text. Shards differ by about one percent of their size at
-    most, or by one document where that is more. Copies of a text share a
+    Reads doc_id and text. A shard's size is off by about one percent at most,
+    or by half of the documents at its two ends where that is more. Copies of a text share a
     shard unless they outweigh that percent. A null text counts as empty;
     repeated rows take a slot each; no rows give no rows.
     """
@@ -81,7 +81,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, rows_per_range: int = R
               .withColumn("_group_at", F.min("_at").over(copies))
               .join(F.broadcast(offsets), ["_range", "_piece"]))
     together = F.col("_group_bytes") * shards <= F.lit(WHOLE_GROUP_SHARE * total)
-    place = F.col("_bytes_before") + F.when(together, F.col("_group_at")).otherwise(F.col("_at"))
+    place = F.col("_bytes_before") + F.when(together, F.col("_group_at")).otherwise(F.col("_at") + F.floor(F.col("size") / 2))
     placed = materialize(placed.select(
         "doc_id", "size", "text_crc32", F.floor(place * F.lit(shards) / F.lit(total)).cast("int").alias("shard"),
         (F.col("_rows_before") + F.col("_row")).alias("_rank")))
