@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from loadwright.contract import MISSING_TOKENS
 
+# Patterns end in \z: unlike $, it does not match before a last line break.
 # A decimal number: optional sign, digits with an optional point or a point and digits,
 # optional exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # A number with at most 13 integer digits and 2 decimals: its nearest double lies within
 # 0.001 of it (half an ulp below 1e13), so rounding that double to cents gives the number itself.
-PLAIN_CENTS = r"^[+-]?([0-9]{1,13}([.][0-9]{0,2})?|[.][0-9]{1,2})$"
+PLAIN_CENTS = r"^[+-]?([0-9]{1,13}([.][0-9]{0,2})?|[.][0-9]{1,2})\z"
 # An optional sign and digits.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # Date forms: month/day/year with '/' or '-' (one kind per date), or year-month-day with '-'.
-DATE_SHAPE = r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})$"
+DATE_SHAPE = r"^([0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})\z"
 # The first whitespace-separated token of a text.
 FIRST_TOKEN = r"^\s*(\S+)"
 
@@ -155,7 +156,7 @@ def clean_cell(kind: str, c: Column | str, max_length: int | None = None) -> tup
 def strip_leading_zeros(c: Column | str) -> Column:
     """All-ASCII-digit text without its leading zeros ('00123' gives '123', '000' gives '0')."""
     c = col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), F.regexp_replace(c, r"^0+(?=[0-9])", "")).otherwise(c)
+    return F.when(c.rlike(r"^[0-9]+\z"), F.regexp_replace(c, r"^0+(?=[0-9])", "")).otherwise(c)
 
 
 def _token_of(kind: str, c: Column) -> Column | None:

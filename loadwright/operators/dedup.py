@@ -65,6 +65,22 @@ def number_within(df: DataFrame, key: Column, order: list[Column], name: str = "
     return ordinary.unionByName(heavy)
 
 
+def number_in_order(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """All rows in order, with `name` (bigint) counting from 1.
+
+    Sorts once. The sorted partitions are stored, so a row's place in its
+    partition plus the sizes of the partitions before it is its position.
+    """
+    # The id holds the partition in its upper bits and the place in it in the lower 33.
+    ordered = materialize(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    part, place = F.shiftright("_id", 33), F.col("_id").bitwiseAND((1 << 33) - 1)
+    sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))  # one row for each partition
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (ordered.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + place + 1).drop("_id", "_part", "_offset"))
+
+
 def _plain_number(keyed: DataFrame, order: list[Column], name: str) -> DataFrame:
     w = Window.partitionBy("_sk").orderBy(*order)
     return keyed.withColumn(name, F.row_number().over(w)).drop("_sk")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loadwright.contract import RAW_COLUMNS, STORED_COLUMNS
 from loadwright.functions.cleaning import strip_leading_zeros as strip_zeros
 from loadwright.functions.keys import best_first, folded, record_key
-from loadwright.operators.dedup import keep_best, number_within
+from loadwright.operators.dedup import keep_best, number_in_order, number_within
 from loadwright.operators.sizing import join_checked, restrict_to_keys
 from loadwright.plans.loads import full_rebuild_from_exports
 from loadwright.plans.report import LINE_ID, all_weeks_report, clean_lines, lines_of_files, valid_lines
@@ -69,13 +69,10 @@ def rank_within_record(spark: SparkSession, folder: str) -> DataFrame:
 def sort_by_shipped(spark: SparkSession, folder: str) -> DataFrame:
     """All stored rows by Shipped descending (NULL last), then id; pos is the 1-based position.
 
-    A global sort range-partitions the rows; the position is a partition
-    offset (one count per partition) plus the row's place in its partition.
+    One global sort gives the order, at any size; the position follows from it.
     """
-    stored = table_scan(spark, folder)
     order = [F.col("Shipped").desc_nulls_last(), F.col("id").asc_nulls_last()]
-    ranked = number_within(stored.withColumn("_all", F.lit("")), F.col("_all"), order, name="pos")
-    return ranked.select(F.col("pos").cast("bigint"), "id", *STORED_COLUMNS)
+    return number_in_order(table_scan(spark, folder), order, "pos").select("pos", "id", *STORED_COLUMNS)
 
 
 def history_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +120,7 @@ def dot_cut_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Different item codes on one invoice that share a key once cut at the first '.'."""
     files = file_facts(read_table(spark, folder, "export_files")).where(F.col("usable"))
     lines = valid_lines(clean_lines(lines_of_files(spark, folder, files)))
-    raw_item = F.regexp_replace("dc_item_no", r"\.0$", "")
+    raw_item = F.regexp_replace("dc_item_no", r"\.0\z", "")
     return (lines.groupBy("Record")
             .agg(F.array_sort(F.collect_set(raw_item)).alias("raw_items"), F.count(F.lit(1)).alias("lines"))
             .where(F.size("raw_items") >= 2))
@@ -194,10 +191,10 @@ def resent_exports(spark: SparkSession, folder: str) -> DataFrame:
 def late_arriving_files(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
     """Files that arrived more than `days` days after their week ended, or were sent again."""
     cat = catalog(read_table(spark, folder, "export_files")).where(F.col("week").isNotNull())
-    week_start = F.to_timestamp(F.col("week"))
-    late_micros = F.unix_micros("received_at") - F.unix_micros(week_start)
-    days_late = F.floor(late_micros / F.lit(86_400_000_000)).cast("int")
-    late = F.col("received_at") > week_start + F.make_interval(days=F.lit(days))
+    day = F.lit(86_400_000_000)
+    late_micros = F.unix_micros("received_at") - F.unix_date("week") * day  # midnight UTC in any session time zone
+    days_late = F.floor(late_micros / day).cast("int")
+    late = late_micros > F.lit(days) * day
     resent = F.col("copy") > 1
     return (cat.where(late | resent)
             .select(F.col("file_id").cast("bigint"), "file_path", "week", "received_at",
@@ -258,11 +255,13 @@ def downward_corrections_ignored(spark: SparkSession, folder: str) -> DataFrame:
 def ext_amount_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded lines whose extended amounts disagree with unit amount times Shipped by more than a cent."""
     report = all_weeks_report(spark, folder)
+    return amount_gaps(report).select(*LINE_ID, "Record", "price_gap", "cost_gap")
+
+
+def amount_gaps(report: DataFrame) -> DataFrame:
+    """Lines whose extended price or cost is off, each gap from its own columns and NULL without them."""
     price_gap = (F.col("ExtPrice") - F.col("UnitPrice") * F.col("Shipped")).cast("decimal(28,2)")
-    cost_gap = F.when(F.col("UnitCost").isNotNull() & F.col("ExtCost").isNotNull(),
-                      F.col("ExtCost") - F.col("UnitCost") * F.col("Shipped")).cast("decimal(28,2)")
-    base = report.where(F.col("Shipped").isNotNull() & F.col("UnitPrice").isNotNull()
-                        & F.col("ExtPrice").isNotNull())
-    out = base.select(*LINE_ID, "Record", price_gap.alias("price_gap"), cost_gap.alias("cost_gap"))
-    return out.where((F.abs("price_gap") > 0.01) | F.coalesce(F.abs("cost_gap") > 0.01, F.lit(False)))
+    cost_gap = (F.col("ExtCost") - F.col("UnitCost") * F.col("Shipped")).cast("decimal(28,2)")
+    return (report.withColumns({"price_gap": price_gap, "cost_gap": cost_gap})
+            .where((F.abs("price_gap") > 0.01) | (F.abs("cost_gap") > 0.01)))
 

@@ -151,5 +151,5 @@ EXT_AMOUNT_MISMATCHES = f"""WITH {REPORT_LINES},
 g AS (SELECT file_id, line_no, Record,
              CAST(ExtPrice - UnitPrice * Shipped AS DECIMAL(28,2)) AS price_gap,
              CAST(ExtCost - UnitCost * Shipped AS DECIMAL(28,2)) AS cost_gap
-      FROM report WHERE Shipped IS NOT NULL AND UnitPrice IS NOT NULL AND ExtPrice IS NOT NULL)
+      FROM report)
 SELECT * FROM g WHERE abs(price_gap) > 0.01 OR abs(cost_gap) > 0.01"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loadwright.contract import EXPORT_FIELDS, HEADER_TO_NAME, REQUIRED_NAMES
 from loadwright.sources.tables import read_table
 
-WEEK_FILE_NAME = r"^Week Ending [0-9]{2}-[0-9]{2}-[0-9]{4}\.csv$"
+WEEK_FILE_NAME = r"^Week Ending [0-9]{2}-[0-9]{2}-[0-9]{4}\.csv\z"
 # First and last Saturday of the reporting span.
 SPAN_START = dt.date(2023, 1, 7)
 SPAN_END = dt.date(2024, 12, 28)
