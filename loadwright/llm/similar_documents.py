@@ -5,7 +5,8 @@ Sets that share a signature (see segment_signatures) are candidates. Inside a
 group of candidates every set is first compared with the smallest key. What is
 left are pairs that could still join two separate components, and only those
 are compared in a second round, so a large group of copies costs one comparison
-for each member.
+for each member. Before texts are compared, sizes and parity sketches rule out
+most pairs that are not similar.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwright.llm.batches import read_documents, slices, texts_of
 from loadwright.llm.components import connected_components
-from loadwright.llm.segment_signatures import SIMILAR_PERCENT, signatures, spare_in
+from loadwright.llm.segment_signatures import (SIMILAR_PERCENT, SKETCH_WORDS, WIDE, parity_sketch, signatures,
+                                               spare_signatures)
 from loadwright.llm.shingles import Shingler
 from loadwright.operators.sizing import join_checked
 from loadwright.session import materialize, shuffle_partitions
@@ -32,17 +34,44 @@ def _key_of(hashes: np.ndarray) -> int:
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and set_key (null for an empty set) of each row."""
+    """doc_id, n_shingles, set_key (null for an empty set), spare signatures and sketch of each row."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingler()
         for batch in slices(batches):
             sets = [shingles(text) for text in texts_of(batch)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([_key_of(s) if len(s) else None for s in sets], pa.int64())],
-                ["doc_id", "n_shingles", "set_key"])
+                 pa.array([_key_of(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([spare_signatures(s) for s in sets], pa.list_(pa.int32())),
+                 pa.array([parity_sketch(s) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_key", "spare", "sketch"])
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {id_type}, n_shingles long, set_key long")
+    return docs.select("doc_id", "text").mapInArrow(
+        describe, f"doc_id {id_type}, n_shingles long, set_key long, spare array<int>, sketch array<long>")
+
+
+def _distinct_sets(sets: DataFrame) -> DataFrame:
+    """set_key, size, spare and sketch of each different set that has shingles."""
+    return (sets.where("set_key is not null").groupBy("set_key")
+            .agg(F.first("n_shingles").alias("size"), F.first("spare").alias("spare"), F.first("sketch").alias("sketch")))
+
+
+def _may_be_similar(one: str, other: str) -> Column:
+    """Whether sizes and sketches of two rows, given by their aliases, allow their sets to be similar."""
+    size, other_size = F.col(f"{one}.size"), F.col(f"{other}.size")
+    apart = sum((F.bit_count(F.col(f"{one}.sketch")[k].bitwiseXOR(F.col(f"{other}.sketch")[k]))
+                 for k in range(SKETCH_WORDS)), F.lit(0))
+    return ((100 * F.least(size, other_size) >= SIMILAR_PERCENT * F.greatest(size, other_size))
+            & ((100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * (size + other_size)))
+
+
+def _pack(signs: np.ndarray) -> bytes:
+    """Ascending numbers byte plane by byte plane: the leading bytes repeat and compress well."""
+    return signs.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def _by_group(signs: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,7 +114,7 @@ def shared_signatures(docs: DataFrame) -> DataFrame:
             for k, known, signs_, keys_ in rows:
                 table, places = np.unique(keys_, return_inverse=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([k], pa.int32()), pa.array([known]), pa.array([signs_.tobytes()], pa.binary()),
+                    [pa.array([k], pa.int32()), pa.array([known]), pa.array([_pack(signs_)], pa.binary()),
                      pa.array([table.tobytes()], pa.binary()),
                      pa.array([places.astype(np.uint32 if len(table) > 1 << 16 else np.uint16).tobytes()])], names)
 
@@ -93,7 +122,7 @@ def shared_signatures(docs: DataFrame) -> DataFrame:
         waiting = []
         for batch in batches:
             for _, known, signs, table, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                signs, table = np.frombuffer(signs, np.uint64), np.frombuffer(table, np.int64)
+                signs, table = _unpack(signs), np.frombuffer(table, np.int64)
                 keys = table[np.frombuffer(places, np.uint32 if len(table) > 1 << 16 else np.uint16)]
                 if known:
                     yield pa.RecordBatch.from_arrays([pa.array(signs.view(np.int64)), pa.array(keys)], out)
@@ -110,21 +139,19 @@ def shared_signatures(docs: DataFrame) -> DataFrame:
 
 
 def _without_common(shared: DataFrame, sets: DataFrame) -> DataFrame:
-    """shared without the most common signatures of each set.
+    """shared without the commonest signatures of each set, as many as it has to spare.
 
-    Similar sets share one signature and a few to spare. So each may leave out
-    as many as are to spare: in the order from common to rare that all sets
-    follow, the rarest signature that two similar sets share stays with both.
+    In the order from common to rare that all sets follow, the rarest signature
+    that two similar sets share stays with both: what comes after it in either
+    set are differences, and a set keeps one signature more than those.
     """
     shared = materialize(shared.distinct())
     groups = shared.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
-    sizes = sets.where("set_key is not null").groupBy("set_key").agg(F.first("n_shingles").alias("size"))
-    # One value for each power of two; of the two slots a set may be in, take the one with fewer to spare.
-    least = [min(spare_in(max(0, slot - 1)), spare_in(slot)) for slot in range(40)]
-    spare = F.element_at(F.array(*map(F.lit, least)), F.floor(F.log2("size")).cast("int") + 1)
-    order = Window.partitionBy("set_key").orderBy(F.desc("n"), "signature")  # no longer than the set
-    return (shared.join(groups, "signature").join(sizes, "set_key")
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") > spare)
+    slot = F.col("signature").bitwiseAND(1).cast("int")
+    wide = F.col("signature").bitwiseAND(WIDE)
+    order = Window.partitionBy("set_key", slot, wide).orderBy(F.desc("n"), "signature")  # no longer than the set
+    return (shared.join(groups, "signature").join(sets.select("set_key", "spare"), "set_key")
+            .withColumn("place", F.row_number().over(order)).where((wide > 0) | (F.col("place") > F.col("spare")[slot]))
             .select("signature", "set_key"))
 
 
@@ -168,12 +195,11 @@ def _keys_in(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
 
 
-def _of_similar_size(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose sizes allow them to be similar."""
-    sizes = sets.where("set_key is not null").select("set_key", "n_shingles").distinct()
-    sized = (pairs.join(sizes.toDF("a", "_size"), "a").join(sizes.toDF("b", "_other"), "b"))
-    low, high = F.least("_size", "_other"), F.greatest("_size", "_other")
-    return sized.where(100 * low >= SIMILAR_PERCENT * high).select("a", "b")
+def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose sizes and sketches allow them to be similar."""
+    return (pairs.join(sets.alias("one"), F.col("a") == F.col("one.set_key"))
+            .join(sets.alias("other"), F.col("b") == F.col("other.set_key"))
+            .where(_may_be_similar("one", "other")).select("a", "b"))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -183,14 +209,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     and is its own component. Equal texts are similar; so are repeated rows.
     """
     sets = materialize(shingle_sets(docs))
-    shared = materialize(_without_common(shared_signatures(docs), sets))
+    distinct_sets = materialize(_distinct_sets(sets))
+    shared = materialize(_without_common(shared_signatures(docs), distinct_sets))
     # The set that meets the most others is likeliest to be similar to them: an unedited original.
     groups = shared.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
     central = materialize(shared.join(groups, "signature").groupBy("set_key").agg(F.sum("n").alias("n")))
     first = (shared.join(central, "set_key").groupBy("signature")
              .agg(F.max(F.struct("n", "set_key")).alias("top")).select("signature", F.col("top.set_key").alias("a")))
-    stars = materialize(_of_similar_size(
-        shared.join(first, "signature").where("a <> set_key").select("a", F.col("set_key").alias("b")).distinct(), sets))
+    stars = materialize(_possible(
+        shared.join(first, "signature").where("a <> set_key").select("a", F.col("set_key").alias("b")).distinct(),
+        distinct_sets))
     links = materialize(similar_pairs(stars, materialize(texts_for(docs, sets, _keys_in(stars)))))
     labels = connected_components(links)
 
@@ -198,18 +226,20 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                 .select("signature", "set_key", F.coalesce("component", "set_key").alias("component")))
     apart = (labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                                F.count(F.lit(1)).alias("n")).where("low < high and n > 2"))
-    unsettled = materialize(labelled.join(apart.select("signature"), "signature"))
+    unsettled = materialize(labelled.join(apart.select("signature"), "signature")
+                            .join(distinct_sets.select("set_key", "size", "sketch"), "set_key"))
     one, other = unsettled.alias("one"), unsettled.alias("other")
-    open_pairs = (one.join(other, "signature").where("one.component < other.component")
+    open_pairs = (one.join(other, (F.col("one.signature") == F.col("other.signature"))
+                           & (F.col("one.component") < F.col("other.component")) & _may_be_similar("one", "other"))
                   .select(F.least("one.set_key", "other.set_key").alias("a"),
                           F.greatest("one.set_key", "other.set_key").alias("b")).distinct()
                   .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    open_pairs = materialize(_of_similar_size(open_pairs, sets))
+    open_pairs = materialize(open_pairs)
     more = materialize(similar_pairs(open_pairs, materialize(texts_for(docs, sets, _keys_in(open_pairs)))))
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
-    grouped = (sets.join(labels, sets.set_key == labels.node, "left")
+    grouped = (sets.select("doc_id", "n_shingles", "set_key").join(labels, sets.set_key == labels.node, "left")
                .withColumn("component", F.coalesce("component", "set_key")))
     smallest = (grouped.where("component is not null").groupBy("component")
                 .agg(F.min("doc_id").alias("component_id")))
