@@ -55,6 +55,11 @@ def segments_in(slot: int) -> int:
     return (1 << slot) * (2 if slot < 6 else 1)
 
 
+def most_spare(slot: int) -> int:
+    """How many signatures beyond those needed a set takes at most, from its first filled segments on."""
+    return (1 << slot) * 3 // 10 if slot < 9 else (1 << slot) // 10
+
+
 def _deal(hashes: np.ndarray, segments: int) -> np.ndarray:
     return (hashes >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
 
@@ -73,9 +78,10 @@ def signatures(hashes: np.ndarray) -> np.ndarray:
     weights = scramble(hashes + _SALT)
     for slot, most in slots_of(len(hashes)) if len(hashes) else []:
         segment = _deal(hashes, segments_in(slot))
-        starts = _starts(segment)
-        place = segment[starts] * _SALT + np.uint64(slot)
-        found.append(_marked(scramble(np.add.reduceat(weights, starts) ^ scramble(place)), slot))
+        starts, used = _starts(segment), most + 1 + most_spare(slot)
+        end = starts[used] if len(starts) > used else len(hashes)
+        place = segment[starts[:used]] * _SALT + np.uint64(slot)
+        found.append(_marked(scramble(np.add.reduceat(weights[:end], starts[:used]) ^ scramble(place)), slot))
         if len(starts) <= most:
             found.append(_marked(_with_deletions(hashes, weights, slot), slot, WIDE))
     return np.concatenate(found) if found else np.empty(0, np.uint64)
@@ -85,7 +91,8 @@ def spare_signatures(hashes: np.ndarray) -> list[int]:
     """How many signatures a set may pass over in its even and in its odd slot, wide segments apart."""
     spare = [0, 0]
     for slot, most in slots_of(len(hashes)) if len(hashes) else []:
-        spare[slot & 1] = max(0, len(_starts(_deal(hashes, segments_in(slot)))) - most - 1)
+        filled = len(_starts(_deal(hashes, segments_in(slot))))
+        spare[slot & 1] = min(most_spare(slot), max(0, filled - most - 1))
     return spare
 
 

@@ -141,9 +141,9 @@ def shared_signatures(docs: DataFrame) -> DataFrame:
 def _without_common(shared: DataFrame, sets: DataFrame) -> DataFrame:
     """shared without the commonest signatures of each set, as many as it has to spare.
 
-    In the order from common to rare that all sets follow, the rarest signature
-    that two similar sets share stays with both: what comes after it in either
-    set are differences, and a set keeps one signature more than those.
+    Two similar sets share more signatures than either has to spare. So in the
+    order from common to rare that all sets follow, the rarest signature that
+    they share stays with both.
     """
     shared = materialize(shared.distinct())
     groups = shared.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
