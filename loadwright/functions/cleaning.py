@@ -59,10 +59,20 @@ def cents(x: Column | str) -> Column:
 
     2.675 is held as 2.67499999..., so it gives 2.67; 0.125 gives 0.12.
     format_number rounds the exact binary value half-even, unlike round(),
-    bround() or a decimal cast. Values beyond DECIMAL(18,2) give NULL.
+    bround() or a decimal cast. Above 1e13 it sees only the shortest text of
+    the double, so there the whole part and the (exact) rest are taken apart.
+    Values beyond DECIMAL(18,2) give NULL.
     """
-    return F.call_function("format_number", col(x).cast("double"), F.lit("0.00")).try_cast(
-        "decimal(18,2)")
+    x = col(x).cast("double")
+    size = F.abs(x)
+    whole = F.floor(size)
+    rounded = whole.cast("decimal(20,0)") + _format_cents(size - whole.cast("double"))
+    return (F.when((size >= 1e13) & (size < 1e17), (F.signum(x).cast("int") * rounded).try_cast("decimal(18,2)"))
+            .otherwise(_format_cents(x)))
+
+
+def _format_cents(x: Column) -> Column:
+    return F.call_function("format_number", x, F.lit("0.00")).try_cast("decimal(18,2)")
 
 
 def money(c: Column | str) -> tuple[Column, Column]:

@@ -19,6 +19,7 @@ class Flagged:
         self.value = value
 
 MONEY = [
+    ("1234567890123456.78", Decimal("1234567890123456.75")), ("(20000000000000.126)", Decimal("-20000000000000.12")),
     ("$1,234.50", Decimal("1234.50")), ("($12.30)", Decimal("-12.30")), ("$ (12.30)", Decimal("-12.30")),
     ("12.50 USD", Decimal("12.50")), (".5", Decimal("0.50")), ("1e3", Decimal("1000.00")),
     ("(0.00)", Decimal("0.00")), ("1.234,56", Decimal("1.23")), ("2.675", Decimal("2.67")),

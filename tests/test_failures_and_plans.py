@@ -26,6 +26,17 @@ def test_failed_publish_leaves_previous_table(spark, scratch):
     assert sorted(map(tuple, read_stored(spark, root).collect())) == before
 
 
+def test_a_batch_retried_after_a_publish_adds_nothing(spark, scratch):
+    folder = golden_tables(spark, f"{scratch}/in")
+    root = f"{scratch}/table"
+    week = report.load_report(spark, folder, "2024-01-06")
+    append(week, root, "week-1")
+    loaded = read_stored(spark, root).count()
+    publish(read_stored(spark, root), root)
+    append(week, root, "week-1")
+    assert read_stored(spark, root).count() == loaded == week.count()
+
+
 def test_fail_on_invalid_writes_nothing(spark, scratch):
     files = [(1, "exports/dc-001/Week Ending 01-06-2024.csv", dt.datetime(2024, 1, 8), EXPORT_HEADERS)]
     # An invented line with an unreadable price.

@@ -3,7 +3,7 @@
 import pytest
 
 from loadwright.plans import loads, replay, report, runs
-from loadwright.sinks.tables import read_stored
+from loadwright.sinks.tables import publish, read_or_empty, read_stored
 from loadwright.sources.exports import MissingWeekError
 from tables import GOLDEN, golden_tables
 
@@ -65,6 +65,13 @@ def test_replay_matches_published_runs(spark, exports, scratch):
     assert runs.replay_into(spark, exports, root) == []
 
 
+def test_replay_runs_every_request_after_unrelated_publishes(spark, exports, scratch):
+    root = f"{scratch}/table"
+    for _ in range(3):
+        publish(read_or_empty(spark, root), root)
+    assert [run_id for run_id, _ in runs.replay_into(spark, exports, root)] == [1, 2]
+
+
 def test_full_rebuild_equals_sequential_loads(spark, exports):
     assert as_golden(loads.full_rebuild_from_exports(spark, exports)) == GOLDEN
 
