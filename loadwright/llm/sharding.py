@@ -2,8 +2,8 @@
 
 Documents are ordered by a hash of their text, so that copies stand side by
 side. Keys sampled in proportion to size give quantile boundaries that cut this
-order into ranges; a range that still holds far more rows than the others
-(a text copied very often) is subdivided. Running sums inside each range, plus
+order into ranges; a text copied so often that it would overfill one gets a
+range of its own, which is subdivided. Running sums inside each range, plus
 the sizes of the ranges before it, give every document its exact place in the
 whole order, and the place gives the shard.
 """
@@ -59,29 +59,33 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, rows_per_range: int = R
     rows = materialize(rows)
     count, total = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(1))).first()
     ranges = max(4 * shards, -(-count // rows_per_range))
-    ranged = rows.withColumn("_range", range_of(F.col("_key"), _splitters(rows, total, ranges)))
 
-    # Bounded by the number of ranges, as is the table of offsets below.
-    full = 4 * max(1, count // ranges)
-    overfull = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > full)
-                .select("_range", F.ceil(F.col("_rows") / full).alias("_pieces")))
-    piece = F.pmod(F.xxhash64("doc_id"), F.coalesce("_pieces", F.lit(1))).alias("_piece")
-    ranged = ranged.join(F.broadcast(overfull), "_range", "left").select(*ranged.columns, piece)
+    # Fewer than half the ranges; the table of offsets below is bounded by the number of ranges as well.
+    full = 2 * max(1, count // ranges)
+    frequent = materialize(rows.groupBy("_key").agg(F.count(F.lit(1)).alias("_copies"), F.sum("size").alias("_copies_bytes"))
+                           .where(F.col("_copies") > full))
+    alone = [key - below for key, in frequent.select("_key").collect() for below in (0, 1)]
+    splitters = sorted({*_splitters(rows, total, ranges), *alone})
+    piece = F.pmod(F.xxhash64("doc_id"), F.coalesce(F.ceil(F.col("_copies") / full), F.lit(1))).alias("_piece")
+    ranged = (rows.join(F.broadcast(frequent), "_key", "left")
+              .select(*rows.columns, "_copies_bytes", range_of(F.col("_key"), splitters).alias("_range"), piece))
 
     before = Window.orderBy("_range", "_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ranged.groupBy("_range", "_piece").agg(F.sum("size").alias("_bytes"), F.count(F.lit(1)).alias("_rows"))
                .select("_range", "_piece", F.coalesce(F.sum("_bytes").over(before), F.lit(0)).alias("_bytes_before"),
-                       F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before")))
+                       F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"))
+               .withColumn("_range_at", F.min("_bytes_before").over(Window.partitionBy("_range"))))
     inside = Window.partitionBy("_range", "_piece").orderBy("_key", "doc_id")
     copies = Window.partitionBy("_range", "_piece", "_key")
     placed = (ranged
               .withColumn("_row", F.row_number().over(inside) - 1)
               .withColumn("_at", F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-              .withColumn("_group_bytes", F.sum("size").over(copies))
+              .withColumn("_group_bytes", F.coalesce("_copies_bytes", F.sum("size").over(copies)))
               .withColumn("_group_at", F.min("_at").over(copies))
               .join(F.broadcast(offsets), ["_range", "_piece"]))
     together = F.col("_group_bytes") * shards <= F.lit(WHOLE_GROUP_SHARE * total)
-    place = F.col("_bytes_before") + F.when(together, F.col("_group_at")).otherwise(F.col("_at") + F.floor(F.col("size") / 2))
+    place = (F.when(together, F.col("_range_at") + F.col("_group_at"))
+             .otherwise(F.col("_bytes_before") + F.col("_at") + F.floor(F.col("size") / 2)))
     placed = materialize(placed.select(
         "doc_id", "size", "text_crc32", F.floor(place * F.lit(shards) / F.lit(total)).cast("int").alias("shard"),
         (F.col("_rows_before") + F.col("_row")).alias("_rank")))

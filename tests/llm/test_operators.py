@@ -108,6 +108,14 @@ def test_shards_are_even_and_slots_gapless(spark, docs, nothing):
     assert sharding.assign_shards(nothing).count() == 0
 
 
+def test_copies_share_a_shard_beside_a_very_frequent_text(spark):
+    text = F.when(F.col("id") % 3 == 0, "copied").otherwise(F.format_string("%06d", F.floor(F.col("id") / 15)))
+    found = sharding.assign_shards(spark.range(12_000).select(F.col("id").alias("doc_id"), text.alias("text")), shards=8).toPandas()
+    assert found.groupby("shard").size().between(1480, 1520).all()
+    spread = found.groupby("text_crc32").shard.nunique()
+    assert len(spread) == 801 and (spread > 1).sum() == 1
+
+
 def test_fingerprints_follow_edits(docs, nothing):
     found = by_id(fingerprints.compare_with_edits(docs))
     texts = [t or "" for t in TEXTS]
