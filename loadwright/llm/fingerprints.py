@@ -3,7 +3,8 @@
 The threshold is the same for all texts, so a long text keeps more hashes than
 a short one and the sketch of two texts together is made from their sketches.
 That lets sketches tell how much of a short text a long one contains. A text
-with no hash below the threshold keeps its smallest one.
+with no hash below the threshold keeps its smallest one, which longer texts
+don't keep; such a text is compared by all its hashes where they are at hand.
 """
 
 from __future__ import annotations
@@ -25,9 +26,21 @@ from loadwright.session import shuffle_partitions
 KEEP_ONE_IN = 8
 
 
+def count_small(hashes: np.ndarray, one_in: int = KEEP_ONE_IN) -> int:
+    """How many of the ascending hashes lie below the threshold."""
+    return int(np.searchsorted(hashes, np.uint64((1 << 64) // one_in)))
+
+
 def keep_small(hashes: np.ndarray, one_in: int = KEEP_ONE_IN) -> np.ndarray:
     """The sketch of ascending distinct hashes."""
-    return hashes[:max(1, int(np.searchsorted(hashes, np.uint64((1 << 64) // one_in))))]
+    return hashes[:max(1, count_small(hashes, one_in))]
+
+
+def comparable(first: np.ndarray, second: np.ndarray, one_in: int = KEEP_ONE_IN) -> tuple[np.ndarray, np.ndarray]:
+    """What to compare of two texts' hashes: their sketches, or all if one has no hash below the threshold."""
+    if count_small(first, one_in) and count_small(second, one_in):
+        return keep_small(first, one_in), keep_small(second, one_in)
+    return first, second
 
 
 def merge_sketches(first: np.ndarray, second: np.ndarray, one_in: int = KEEP_ONE_IN) -> np.ndarray:
@@ -41,11 +54,19 @@ def sketch_likeness(first: np.ndarray, second: np.ndarray) -> float:
     return shared / (len(first) + len(second) - shared) if len(first) or len(second) else 1.0
 
 
-def sketch_containment(part: np.ndarray, whole: np.ndarray) -> float:
-    """Estimated share of part's shingles that whole has as well; an empty part is contained."""
+def containment(part: np.ndarray, whole: np.ndarray) -> float:
+    """Share of part's hashes that whole has as well; an empty part is contained."""
     return len(np.intersect1d(part, whole, assume_unique=True)) / len(part) if len(part) else 1.0
 
 
+def sketch_containment(part: np.ndarray, whole: np.ndarray, one_in: int = KEEP_ONE_IN) -> float | None:
+    """Estimated share of part's shingles that whole has as well; an empty part is contained.
+
+    None (unknown) if part has no hash below the threshold.
+    """
+    return containment(part, whole) if count_small(part, one_in) or not len(part) else None
+
+
 def to_text(sketch: np.ndarray) -> str:
     """Sixteen hexadecimal digits for each hash, ascending."""
     return sketch.astype(">u8").tobytes().hex()
@@ -106,17 +127,18 @@ def compare_with_edits(docs: DataFrame, one_in: int = KEEP_ONE_IN) -> DataFrame:
             rows = []
             for doc_id, text, place, guest in zip(batch.column("doc_id").to_pylist(), texts_of(batch), *(
                     batch.column(c).to_pylist() for c in ("_range", "_guest")), strict=True):
-                sketch = keep_small(shingles(text), one_in)
+                hashes = shingles(text)
                 if held is not None and held[2] == place:
-                    last_id, last_text, _, last_sketch = held
+                    last_id, last_text, _, last_hashes = held
                     half = len(last_text) // 2
                     edited = last_text[:len(last_text) - half] + text[:half]
-                    edited_sketch = keep_small(shingles(edited), one_in)
+                    edited_hashes = shingles(edited)
+                    beside_next = comparable(last_hashes, hashes, one_in)
                     rows.append((last_id, len(last_text), hashlib.sha256(edited.encode()).hexdigest(),
-                                 to_text(last_sketch), to_text(edited_sketch),
-                                 sketch_likeness(last_sketch, edited_sketch), sketch_likeness(last_sketch, sketch),
-                                 sketch_containment(last_sketch, sketch)))
-                held = None if guest else (doc_id, text, place, sketch)
+                                 to_text(keep_small(last_hashes, one_in)), to_text(keep_small(edited_hashes, one_in)),
+                                 sketch_likeness(*comparable(last_hashes, edited_hashes, one_in)),
+                                 sketch_likeness(*beside_next), containment(*beside_next)))
+                held = None if guest else (doc_id, text, place, hashes)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)], names)
 

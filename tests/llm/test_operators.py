@@ -130,6 +130,17 @@ def test_fingerprints_follow_edits(docs, nothing):
     assert fingerprints.sketch_containment(b, fingerprints.merge_sketches(a, b)) == 1
 
 
+def test_short_texts_without_a_small_hash_are_compared_in_full(spark):
+    smallest = lambda text: fingerprints.Shingler()(text)[0]
+    short = next(text for k in range(100) if smallest(text := prose(k, 9)) >= (1 << 64) // fingerprints.KEEP_ONE_IN)
+    rows = [(3, short), (2, f"{LONG} {short}"), (1, short), (0, f"{short} end")]
+    found = by_id(fingerprints.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found[3]["contained_in_next"] == 1 and 0 < found[3]["near_next"] < 0.01
+    assert found[1]["contained_in_next"] == 1 and found[1]["near_next"] == 5 / 6
+    part, whole = (fingerprints.from_text(found[k]["fingerprint"]) for k in (3, 2))
+    assert fingerprints.sketch_containment(part, whole) is None
+
+
 def test_secrets_are_found_and_masked(spark, docs):
     random_key = "q7Zr2LxW9vTb4KpN8sYd1HmC"
     text = f'password = "hunter22x" AKIA{"Q" * 16} {"0af3" * 7} key {random_key} ABCDEFGHIJKLMNOPQRSTUVWXYZ012345 secret: abc'
