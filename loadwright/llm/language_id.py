@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +24,9 @@ from loadwright.session import materialize
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST_PIECE = 5
-# Bounds of the model: labelled texts it is fitted on, and words and pieces it keeps, for each language.
+# Bounds of the model: labelled texts it is fitted on, and most frequent words and pieces it keeps, for each language.
 TRAINING_TEXTS = 4_000
-KEPT_TERMS = 20_000
+KEPT_TERMS = 50_000
 MAX_CACHED_WORDS = 400_000
 
 
@@ -38,16 +39,11 @@ def pieces(word: str, length: int) -> list[str]:
 class LanguageModel:
     """Log frequencies of words and character pieces, one column for each language."""
 
-    def __init__(self, counts: dict[int, dict[str, dict[str, int]]], languages: list[str]):
-        """counts: by length of piece (0: whole words), term and language."""
+    def __init__(self, counts: dict[int, tuple[list[str], np.ndarray]], languages: list[str]):
+        """counts: by length of piece (0: whole words), the terms and a row of counts for each, by language."""
         self.languages = languages
         self._tables: dict[int, tuple[dict[str, int], np.ndarray]] = {}  # by length: row of each term, and the rows
-        column = {language: k for k, language in enumerate(languages)}
-        for length, terms in counts.items():
-            table = np.zeros((len(terms), len(languages)))
-            for row, by_language in enumerate(terms.values()):
-                for language, n in by_language.items():
-                    table[row, column[language]] = n
+        for length, (terms, table) in counts.items():
             logs = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(terms) + 1))
             self._tables[length] = {term: row for row, term in enumerate(terms)}, logs
         self._rows: dict[str, int] = {}
@@ -83,7 +79,8 @@ def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS, terms: int = KEPT_TERM
     """Fit a model on about `texts` rows of each language, drawn by a hash of doc_id.
 
     Reads doc_id, text and lang; rows without text or lang teach nothing. Only
-    the most frequent terms are kept, so the model's size is bounded.
+    the most frequent terms of each language are kept, so the model's size is
+    bounded; a kept term has its count in every language.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -112,12 +109,18 @@ def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS, terms: int = KEPT_TERM
     counted = materialize(labelled.where(draw < F.element_at(shares, F.col("lang")))
                           .mapInArrow(count, "lang string, length int, term string, n long")
                           .groupBy("lang", "length", "term").agg(F.sum("n").alias("n")))
-    counts: dict[int, dict[str, dict[str, int]]] = defaultdict(lambda: defaultdict(dict))
     # The sample is bounded, and so is each group that is ranked here.
     frequent = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "term")
-    for row in counted.withColumn("rank", F.row_number().over(frequent)).where(F.col("rank") <= terms).collect():
-        counts[row["length"]][row["term"]][row["lang"]] = row["n"]
-    return LanguageModel({k: dict(v) for k, v in counts.items()}, sorted(sizes))
+    best = F.min("rank").over(Window.partitionBy("length", "term"))
+    kept = counted.withColumn("rank", F.row_number().over(frequent)).withColumn("best", best).where(F.col("best") <= terms)
+    found, languages, counts = kept.select("lang", "length", "term", "n").toArrow(), sorted(sizes), {}
+    for length in pc.unique(found["length"]).to_pylist():
+        part = found.filter(pc.equal(found["length"], length)).combine_chunks()
+        words = part["term"].combine_chunks().dictionary_encode()
+        table = np.zeros((len(words.dictionary), len(languages)))
+        table[words.indices.to_numpy(), pc.index_in(part["lang"], pa.array(languages)).to_numpy()] = part["n"].to_numpy()
+        counts[length] = words.dictionary.to_pylist(), table
+    return LanguageModel(counts, languages)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -164,6 +164,13 @@ def test_languages_are_told_apart(spark, docs):
     assert language_id.fit(rows.where("false")).predict("the")[0] == "und"
 
 
+def test_a_kept_word_counts_in_every_language(spark):
+    rows = [(1, "sun " * 10 + "moon " * 5, "a"), (2, "sun " * 9 + "moon " * 10, "b")]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), terms=1)
+    language, score = model.predict("sun")
+    assert language == "a" and 0.5 < score < 0.6
+
+
 def test_similar_documents_against_all_pairs(spark, docs, nothing):
     draw, texts = random.Random(6), list(TEXTS)
     for base in range(12):
