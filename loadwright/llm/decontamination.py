@@ -46,16 +46,17 @@ class _Numbers(dict):
 
 
 class Windows:
-    """The windows of benchmark items, each distinct one once."""
+    """The windows of benchmark items, each distinct one once; an item may have no id."""
 
-    def __init__(self, items: list[tuple[str, str]], width: int = WINDOW_WORDS):
+    def __init__(self, items: list[tuple[str | None, str]], width: int = WINDOW_WORDS):
         numbers, rows, self.items = _Numbers(), {}, []
         for item, text in items:
             found = [numbers[word] for word in words_of(text)]
             for k in range(max(1, len(found) - width + 1) if found else 0):
                 window = found[k:k + width]
                 row = rows.setdefault((*[0] * (width - len(window)), *window), len(rows))
-                self.items.append((row, item))
+                if item is not None:
+                    self.items.append((row, item))
         self.words = list(numbers)
         self.phrases = np.array(list(rows), np.int64).reshape(len(rows), width)
         self.lengths = (self.phrases > 0).sum(axis=1)
@@ -93,7 +94,7 @@ def search_shard(texts: list[str], windows: Windows) -> list[tuple[int, list[tup
             owners.setdefault(row, []).append(item)
         where = np.unique(np.stack([np.searchsorted(index.starts, at, "right") - 1, window]), axis=1)
         for k, row in where.T.tolist():
-            items[k].update(owners[row])
+            items[k].update(owners.get(row, ()))
     return [(len(documents[k]), stretches[k], items[k]) for k in (place[text] for text in texts)]
 
 
@@ -144,17 +145,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns doc_id, n_words, stretches (merged ranges of words, end exclusive)
     and items (ids as strings, ascending). Reads doc_id and text of docs, and
     item_id and text of benchmark. Null texts have no words; items without
-    words, or an empty benchmark, match nothing; repeated rows stay apart.
+    words, or an empty benchmark, match nothing; repeated rows stay apart. The
+    text of an item without id is searched as well, and only its id is missing.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    items = (benchmark.where("item_id is not null")
-             .select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text")))
+    items = benchmark.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // PASS_BYTES) or 1
     found = docs.select("doc_id", "text", F.array().cast("array<struct<start:bigint,end:bigint>>").alias("stretches"),
                         F.array().cast("array<string>").alias("items"))
     for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k)
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
         windows = docs.sparkSession.sparkContext.broadcast(Windows([tuple(row) for row in part.collect()]))
         last = k == passes - 1
         columns = f"doc_id {id_type}, {'' if last else 'text string, '}{_STATE}"

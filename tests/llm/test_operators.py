@@ -221,6 +221,13 @@ def test_benchmark_passages_against_a_plain_search(spark, docs, nothing):
     assert decontamination.removal_spans("Ab, cd!", [(1, 2)]) == [(4, 6)]
 
 
+def test_benchmark_text_without_an_id_is_found(spark, docs):
+    benchmark = spark.createDataFrame([(None, " ".join(LONG.split()[100:300])), (2, TEXTS[7])], "item_id int, text string")
+    found = by_id(decontamination.with_contamination(decontamination.find_passages(docs, benchmark)))
+    assert found[5]["n_hit"] == 200 and found[5]["contaminated"] and found[5]["items"] == []
+    assert found[7]["contaminated"] and found[7]["items"] == ["2"]
+
+
 def test_counts_follow_edits():
     codec = bpe.codec_for(bpe.tokenizer_json())
     counts, draw = token_counts.PieceCounts(codec.encode_piece), random.Random(9)
