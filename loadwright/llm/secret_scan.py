@@ -4,8 +4,8 @@ Assigned passwords, access keys and long hexadecimal strings are found by their
 form. Other candidates are long unbroken strings. A window slides over each
 one; the counts of its characters are updated as one enters and one leaves,
 which keeps the window's Shannon entropy current. Windows above the limit of
-the string's character class are reported, unless the string is on the list of
-harmless ones.
+the string's character class are reported, unless they overlap a part that is
+on the list of harmless ones.
 """
 
 from __future__ import annotations
@@ -39,23 +39,25 @@ CLASSES = (
     (re.compile(r"[A-Za-z0-9]+"), 3.7),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
 )
-# Strings that look random and are not secret: alphabets, documented sample keys, universally unique identifiers.
-HARMLESS = re.compile(r"(?i)0123456789|abcdefghij|EXAMPLE|XXXXXX"
-                      r"|^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$")
+# Parts that look random and are not secret: alphabets, some of which leave letters out, and documented sample keys.
+HARMLESS = re.compile(r"(?i)0?123456789|abcdefgh%s|(?-i:[A-Za-z0-9+/]{30}EXAMPLEKEY)|EXAMPLE|X{6,}"
+                      % "".join(f"{letter}?" for letter in "ijklmnopqrstuvwxyz"))
+UNIQUE_ID = re.compile(r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 _SHARE = [0.0] + [n / WINDOW * log2(n / WINDOW) for n in range(1, WINDOW + 1)]
 
 
 def random_stretches(string: str) -> list[tuple[int, int]]:
     """Where windows of the string are too random for its character class, overlapping ones joined."""
     limit = next((limit for form, limit in CLASSES if form.fullmatch(string)), None)
-    if limit is None or HARMLESS.search(string):
+    if limit is None or UNIQUE_ID.fullmatch(string):
         return []
+    harmless = [m.span() for m in HARMLESS.finditer(string)]
     counts = Counter(string[:WINDOW])
     entropy = -sum(_SHARE[n] for n in counts.values())
     found: list[tuple[int, int]] = []
     for end in range(WINDOW, len(string) + 1):
-        if entropy >= limit:
-            start = end - WINDOW
+        start = end - WINDOW
+        if entropy >= limit and not any(a < end and start < b for a, b in harmless):
             found[-1:] = ([(found[-1][0], end)] if found and found[-1][1] >= start
                           else found[-1:] + [(start, end)])
         if end < len(string):

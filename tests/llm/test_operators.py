@@ -152,6 +152,15 @@ def test_secrets_are_found_and_masked(spark, docs):
     assert all(masked[k]["text"] == t for k, t in enumerate(TEXTS) if k != 3)
 
 
+def test_keys_joined_to_harmless_parts_are_masked():
+    random_key = "q7Zr2LxW9vTb4KpN8sYd1HmC"  # made up, as are the strings around it
+    for joined in (f"/example/{random_key}", f"example_key={random_key}", f"{random_key}/XXXXXX"):
+        assert random_key not in secret_scan.mask_secrets(joined) and "[secret]" in secret_scan.mask_secrets(joined)
+    for harmless in ("123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz", "3f2a9c1e-7b4d-4e8a-9f60-1c5d7e2b8a94",
+                     "Q7zR2lXw9VtB4kPn8SyD1hMc5GfJ6uEXAMPLEKEY"):
+        assert secret_scan.mask_secrets(harmless) == harmless
+
+
 def test_languages_are_told_apart(spark, docs):
     sample = {"en": "the house and the garden with its old trees", "de": "das haus und der garten mit seinen alten bäumen"}
     rows = spark.createDataFrame([(k, sample[lang], lang) for k in range(20) for lang in sample], "doc_id long, text string, lang string")
