@@ -143,13 +143,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of docs, unchanged, whose text has a recognisable language."""
+    """The rows of docs, unchanged, whose text has a recognisable language.
+
+    A model without languages can't tell; then all texts with letters stay.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield batch.filter(pa.array([shared.value.predict(text)[0] != UNDETERMINED for text in texts_of(batch)],
-                                        pa.bool_()))
+            model = shared.value
+            yield batch.filter(pa.array([model.predict(text)[0] != UNDETERMINED if model.languages
+                                         else LETTERS.search(text) is not None for text in texts_of(batch)], pa.bool_()))
     return docs.mapInArrow(keep, docs.schema)
 
 

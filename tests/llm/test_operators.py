@@ -173,6 +173,12 @@ def test_languages_are_told_apart(spark, docs):
     assert language_id.fit(rows.where("false")).predict("the")[0] == "und"
 
 
+def test_texts_stay_where_no_language_is_labelled(docs):
+    unlabelled = docs.select("doc_id", "text", F.lit(None).cast("string").alias("lang"))
+    kept = language_id.keep_identified(unlabelled, language_id.fit(unlabelled))
+    assert {r["doc_id"] for r in kept.collect()} == set(range(3, len(TEXTS)))
+
+
 def test_a_kept_word_counts_in_every_language(spark):
     rows = [(1, "sun " * 10 + "moon " * 5, "a"), (2, "sun " * 9 + "moon " * 10, "b")]
     model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), terms=1)
