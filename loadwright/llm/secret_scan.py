@@ -4,15 +4,17 @@ Assigned passwords, access keys and long hexadecimal strings are found by their
 form. Other candidates are long unbroken strings. A window slides over each
 one; the counts of its characters are updated as one enters and one leaves,
 which keeps the window's Shannon entropy current. Windows above the limit of
-the string's character class are reported, unless they overlap a part that is
-on the list of harmless ones.
+the string's character class are reported, unless they are mostly words and
+short numbers, or overlap a part that is on the list of harmless ones.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log2
 
 import pyarrow as pa
@@ -35,33 +37,58 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 CLASSES = (
     (re.compile(r"[0-9]+"), None),  # numbers of any kind: dates, phone numbers, identifiers
     (re.compile(r"[0-9A-Fa-f-]+"), 3.0),
-    (re.compile(r"[a-z_/-]+|[A-Z_/-]+|[A-Za-z][a-z]*(?:[-_/]?[A-Z]?[a-z]+)*"), None),  # words and joined words
+    (re.compile(r"[a-z_/-]+|[A-Z_/-]+"), None),  # words
     (re.compile(r"[A-Za-z0-9]+"), 3.7),
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
 )
+# What stands between separators is plain if it is words joined by capitals, a short number, or both, as in getUserById2.
+PART = re.compile(r"[A-Za-z0-9]+")
+PLAIN_PART = re.compile(r"(?:[A-Za-z][a-z]*(?:[A-Z][a-z]+)*|[A-Z]+)?[0-9]{0,4}")
+# So many characters of a random window lie in parts that are not plain.
+LEAST_RANDOM = 10
 # Parts that look random and are not secret: alphabets, some of which leave letters out, and documented sample keys.
 HARMLESS = re.compile(r"(?i)0?123456789|abcdefgh%s|(?-i:[A-Za-z0-9+/]{30}EXAMPLEKEY)|EXAMPLE|X{6,}"
                       % "".join(f"{letter}?" for letter in "ijklmnopqrstuvwxyz"))
 UNIQUE_ID = re.compile(r"(?i)[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 _SHARE = [0.0] + [n / WINDOW * log2(n / WINDOW) for n in range(1, WINDOW + 1)]
+_HARMLESS_WEIGHT = WINDOW + 1
+
+
+def _weights(string: str) -> list[int]:
+    """For each character 1 if it lies in a part that is not plain, and far below 0 if in a harmless one."""
+    weights = [0] * len(string)
+    for part in PART.finditer(string):
+        if not PLAIN_PART.fullmatch(part[0]):
+            weights[part.start():part.end()] = [1] * len(part[0])
+    if sum(weights) >= LEAST_RANDOM:
+        for part in HARMLESS.finditer(string):
+            weights[part.start():part.end()] = [-_HARMLESS_WEIGHT] * len(part[0])
+    return weights
 
 
 def random_stretches(string: str) -> list[tuple[int, int]]:
-    """Where windows of the string are too random for its character class, overlapping ones joined."""
+    """Where windows of the string are too random for its character class, overlapping ones joined.
+
+    A window counts if it holds LEAST_RANDOM characters of parts that are not
+    plain, and nothing harmless.
+    """
     limit = next((limit for form, limit in CLASSES if form.fullmatch(string)), None)
     if limit is None or UNIQUE_ID.fullmatch(string):
         return []
-    harmless = [m.span() for m in HARMLESS.finditer(string)]
-    counts = Counter(string[:WINDOW])
+    weights = _weights(string)
+    if sum(weight > 0 for weight in weights) < LEAST_RANDOM:
+        return []
+    counts, weight = Counter(string[:WINDOW]), sum(weights[:WINDOW])
     entropy = -sum(_SHARE[n] for n in counts.values())
     found: list[tuple[int, int]] = []
     for end in range(WINDOW, len(string) + 1):
         start = end - WINDOW
-        if entropy >= limit and not any(a < end and start < b for a, b in harmless):
+        if entropy >= limit and weight >= LEAST_RANDOM:
             found[-1:] = ([(found[-1][0], end)] if found and found[-1][1] >= start
                           else found[-1:] + [(start, end)])
         if end < len(string):
-            for letter, step in ((string[end - WINDOW], -1), (string[end], 1)):
+            weight += weights[end] - weights[start]
+            for letter, step in ((string[start], -1), (string[end], 1)):
                 entropy += _SHARE[counts[letter]] - _SHARE[counts[letter] + step]
                 counts[letter] += step
     return found
@@ -76,11 +103,12 @@ def find_secrets(text: str) -> list[tuple[int, str, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEXADECIMAL.finditer(text)]
-    known = list(found)
+    known = sorted(found)
+    starts, reached = [start for start, _, _ in known], [0, *accumulate((end for _, _, end in known), max)]
     for match in CANDIDATE.finditer(text):
         for start, end in random_stretches(match[0]):
             start, end = start + match.start(), end + match.start()
-            if not any(a <= start and end <= b for a, _, b in known):
+            if reached[bisect_right(starts, start)] < end:  # no known secret holds all of it
                 found.append((start, 3, end))
     return [(start, KINDS[kind], end) for start, kind, end in sorted(found)]
 
