@@ -25,6 +25,11 @@ def folded(c: Column | str = "Record") -> Column:
     return F.lower(F.rtrim(col(c)))
 
 
+def same_key(c: Column | str = "Record") -> Column:
+    """The folded key in a form that joins a missing key with a missing key."""
+    return F.struct(folded(c).alias("key"))
+
+
 def best_first(*extra: str) -> list[Column]:
     """Order of the best row within a key.
 
@@ -38,4 +43,12 @@ def best_first(*extra: str) -> list[Column]:
             + [F.col(c).asc_nulls_last() for c in extra])
 
 
-__all__ = ["record_key", "folded", "best_first", "KEY_PARTS"]
+def rank_value() -> Column:
+    """One value for each row that sorts ascending exactly as best_first: the smaller is better."""
+    parts = [F.col(RANK_COLUMN).isNull().alias("s_null"), (-F.col(RANK_COLUMN).cast("int")).alias("s")]
+    for i, c in enumerate(TIE_BREAKERS):
+        parts += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
+    return F.struct(*parts)
+
+
+__all__ = ["record_key", "folded", "same_key", "best_first", "rank_value", "KEY_PARTS"]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.contract import STORED_COLUMNS
-from loadwright.functions.keys import best_first, folded
+from loadwright.functions.keys import best_first, folded, rank_value, same_key
 from loadwright.operators.dedup import keep_best
 from loadwright.operators.sizing import join_checked
 from loadwright.plans.report import LINE_ID, all_weeks_report, load_report
@@ -97,31 +97,15 @@ def id_to_index(spark: SparkSession, folder: str, week: str | dt.date = DEFAULT_
     return both.select("index", *LINE_ID, *STORED_COLUMNS)
 
 
-def incremental_merge(deduped: DataFrame, report: DataFrame) -> DataFrame:
-    """Append a report to an already deduplicated table, ranking only the keys it touches.
+def changed_rows(unique: DataFrame, report: DataFrame) -> DataFrame:
+    """The rows with which a report changes a table of one row per folded key.
 
-    The report's keys are few next to the table's, so the table is split by a
-    size-checked broadcast semi/anti join: untouched rows pass through without
-    a shuffle, and only the touched keys' rows meet the report in a window.
-    The report feeds the size check, both joins and the window, so it is
-    checkpointed once instead of being cleaned four times.
+    That is the report's best row of each key that is new (then `_inserted`)
+    or ranks before the stored row. Only stored rows of the report's keys are
+    looked at, and none is moved unless the report is too large to broadcast.
     """
-    deduped = stored_only(deduped).withColumn("_fk", folded("Record"))
-    report = materialize(stored_only(report).withColumn("_fk", folded("Record")))
-    touched = report.select("_fk").distinct()
-    untouched = join_checked(deduped, touched, "_fk", "left_anti")
-    affected = join_checked(deduped, touched, "_fk", "left_semi")
-    winners = keep_best(affected.unionByName(report), F.col("_fk"), best_first())
-    return untouched.unionByName(winners).drop("_fk")
-
-
-def incremental_append_load(spark: SparkSession, folder: str,
-                            week: str | dt.date = DEFAULT_WEEK) -> DataFrame:
-    """The append load over a deduplicated stored table, ranking only keys the week touches.
-
-    The deduplicated table stands for the stored table of a running system,
-    so it is materialised once (a checkpoint) rather than recomputed by each
-    of the two branches that read it.
-    """
-    deduped = materialize(table_dedup(spark, folder))
-    return incremental_merge(deduped, load_report(spark, folder, week))
+    best = materialize(best_per_key(stored_only(report)).withColumn("_key", same_key("Record")))
+    held = join_checked(stored_only(unique).withColumn("_key", same_key("Record")), best.select("_key"), "_key", "left_semi")
+    held = held.select("_key", rank_value().alias("_held"))
+    return (best.join(held, "_key", "left").where(F.col("_held").isNull() | (rank_value() < F.col("_held")))
+            .select(*STORED_COLUMNS, F.col("_held").isNull().alias("_inserted")))

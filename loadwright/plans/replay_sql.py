@@ -30,9 +30,27 @@ run_files AS (SELECT d.run_id, d.ord, n.file_id FROM decided d JOIN named n USIN
 good AS (SELECT file_id, line_no, {STORED} FROM keyed WHERE accepted AND line_ok),
 run_lines AS (SELECT rf.run_id, rf.ord, g.* FROM run_files rf JOIN good g USING (file_id))"""
 
-REPLAY_LOAD_RUNS = f"""WITH {_RUNS}
-SELECT {STORED} FROM (SELECT {STORED} FROM stored UNION ALL SELECT {STORED} FROM run_lines)
-QUALIFY row_number() OVER (PARTITION BY {_FOLD} ORDER BY {BEST_FIRST}) = 1"""
+_IDENTIFIERS = ("Invoice", "Customer", "Item", "Product")
+_CLEANED = ", ".join(f"split_part({c}, '.', 1) AS {c}" for c in _IDENTIFIERS)
+_BEST = f"QUALIFY row_number() OVER (PARTITION BY {_FOLD} ORDER BY {BEST_FIRST}) = 1"
+
+# The first accepted request and the first that overwrites; the rows stored when that one begins, cleaned.
+_SETTLED = f"""{_RUNS},
+turn AS (SELECT min(ord) AS begun, coalesce(min(ord) FILTER (mode = 'overwrite'), 1000000000) AS cleaned
+         FROM decided WHERE status = 'loaded'),
+settled AS (
+  SELECT * REPLACE ({_CLEANED}) FROM (
+    SELECT {STORED} FROM stored, turn WHERE begun = cleaned
+    UNION ALL
+    SELECT {STORED} FROM (SELECT {STORED} FROM (SELECT {STORED} FROM stored
+      UNION ALL SELECT {STORED} FROM run_lines, turn WHERE ord < cleaned) {_BEST}), turn t WHERE t.begun < t.cleaned))"""
+
+REPLAY_LOAD_RUNS = f"""WITH {_SETTLED}
+SELECT {STORED} FROM (
+  SELECT {STORED} FROM stored, turn WHERE cleaned = 1000000000
+  UNION ALL SELECT {STORED} FROM settled, turn WHERE cleaned < 1000000000
+  UNION ALL SELECT {STORED} FROM run_lines, turn WHERE cleaned = 1000000000 OR ord >= cleaned)
+{_BEST}"""
 
 LOAD_RUN_OUTCOMES = f"""WITH {_RUNS},
 after_keys AS (
@@ -54,15 +72,16 @@ SELECT run_id, status, mode, files_loaded, CAST(rows_uploaded AS BIGINT) AS rows
        CAST(rows_after AS BIGINT) AS rows_after, CAST(rows_before + rows_uploaded - rows_after AS BIGINT) AS duplicates_removed
 FROM seq"""
 
-RECORD_VERSIONS = f"""WITH {_RUNS},
+RECORD_VERSIONS = f"""WITH {_SETTLED},
 acc AS (SELECT run_id, ord FROM decided WHERE status = 'loaded'),
 states AS (
-  SELECT NULL::BIGINT AS run_id, 0 AS ord, * FROM (SELECT {STORED} FROM stored
-    QUALIFY row_number() OVER (PARTITION BY {_FOLD} ORDER BY {BEST_FIRST}) = 1)
+  SELECT NULL::BIGINT AS run_id, 0 AS ord, * FROM (SELECT {STORED} FROM stored {_BEST})
   UNION ALL
-  SELECT a.run_id, a.ord, w.* FROM acc a, LATERAL (
-    SELECT {STORED} FROM (SELECT {STORED} FROM stored UNION ALL SELECT {STORED} FROM run_lines rl WHERE rl.ord <= a.ord)
-    QUALIFY row_number() OVER (PARTITION BY {_FOLD} ORDER BY {BEST_FIRST}) = 1) w),
+  SELECT a.run_id, a.ord, w.* FROM acc a, turn t, LATERAL (
+    SELECT {STORED} FROM (SELECT {STORED} FROM stored WHERE a.ord < t.cleaned
+      UNION ALL SELECT {STORED} FROM settled WHERE a.ord >= t.cleaned
+      UNION ALL SELECT {STORED} FROM run_lines rl WHERE rl.ord <= a.ord AND (a.ord < t.cleaned OR rl.ord >= t.cleaned))
+    {_BEST}) w),
 changes AS (
   SELECT *, lag({{'r': ({STORED})}}) OVER (PARTITION BY {_FOLD} ORDER BY ord) AS prev FROM states)
 SELECT {_FOLD} AS key,

@@ -103,16 +103,14 @@ def valid_lines(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.col("line_ok"))
 
 
-def load_report(spark: SparkSession, folder: str, week: str | dt.date = DEFAULT_WEEK,
-                on_invalid: str = "set_aside", on_bad_header: str = "set_aside",
-                repair: bool = False) -> DataFrame:
-    """One week's export files as clean, typed, keyed invoice lines; repeats stay.
+def week_lines(spark: SparkSession, folder: str, week: str | dt.date = DEFAULT_WEEK, on_invalid: str = "set_aside",
+               on_bad_header: str = "set_aside", repair: bool = False) -> DataFrame:
+    """The cleaned lines of one week's export files, invalid ones included.
 
     Files with rejected headers contribute nothing (or raise, with
-    on_bad_header='raise'); lines with an invalid cell are set aside (or
-    the load fails before anything is written, with on_invalid='raise').
-    repair accepts a file whose one unknown header stands for its one missing
-    column.
+    on_bad_header='raise'). With on_invalid='raise', a line that cannot be
+    loaded raises at once. repair accepts a file whose one unknown header
+    stands for its one missing column.
     """
     for option, value in (("on_invalid", on_invalid), ("on_bad_header", on_bad_header)):
         if value not in ("set_aside", "raise"):
@@ -126,7 +124,18 @@ def load_report(spark: SparkSession, folder: str, week: str | dt.date = DEFAULT_
     cleaned = clean_lines(lines_of_ids(spark, folder, ids).withColumn("week", F.lit(as_date(week))))
     if on_invalid == "raise":
         raise_on_invalid(cleaned)
-    return report_columns(valid_lines(cleaned))
+    return cleaned
+
+
+def load_report(spark: SparkSession, folder: str, week: str | dt.date = DEFAULT_WEEK,
+                on_invalid: str = "set_aside", on_bad_header: str = "set_aside",
+                repair: bool = False) -> DataFrame:
+    """One week's export files as clean, typed, keyed invoice lines; repeats stay.
+
+    Lines with an invalid cell are left out (or the load fails before anything
+    is written, with on_invalid='raise'). The options are those of week_lines.
+    """
+    return report_columns(valid_lines(week_lines(spark, folder, week, on_invalid, on_bad_header, repair)))
 
 
 def raise_on_invalid(cleaned: DataFrame) -> None:
