@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loadwright.contract import KEY_PARTS, MISSING_KEY_PART, RANK_COLUMN, TIE_BREAKERS
-from loadwright.functions.cleaning import col
+from loadwright.functions.cleaning import cached_columns, col
 
 
 def record_key(account: Column | str = "Account", invoice: Column | str = "Invoice",
@@ -30,6 +30,14 @@ def same_key(c: Column | str = "Record") -> Column:
     return F.struct(folded(c).alias("key"))
 
 
+def _ranking() -> dict[str, list[Column] | Column]:
+    order = [F.col(RANK_COLUMN).desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in TIE_BREAKERS]
+    parts = [F.col(RANK_COLUMN).isNull().alias("s_null"), (-F.col(RANK_COLUMN).cast("int")).alias("s")]
+    for i, c in enumerate(TIE_BREAKERS):
+        parts += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
+    return {"order": order, "value": F.struct(*parts)}
+
+
 def best_first(*extra: str) -> list[Column]:
     """Order of the best row within a key.
 
@@ -38,17 +46,12 @@ def best_first(*extra: str) -> list[Column]:
     The order is total, so the winner does not depend on load order or
     partitioning.
     """
-    return ([F.col(RANK_COLUMN).desc_nulls_last()]
-            + [F.col(c).asc_nulls_last() for c in TIE_BREAKERS]
-            + [F.col(c).asc_nulls_last() for c in extra])
+    return cached_columns(_ranking)["order"] + [F.col(c).asc_nulls_last() for c in extra]
 
 
 def rank_value() -> Column:
     """One value for each row that sorts ascending exactly as best_first: the smaller is better."""
-    parts = [F.col(RANK_COLUMN).isNull().alias("s_null"), (-F.col(RANK_COLUMN).cast("int")).alias("s")]
-    for i, c in enumerate(TIE_BREAKERS):
-        parts += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
-    return F.struct(*parts)
+    return cached_columns(_ranking)["value"]
 
 
 __all__ = ["record_key", "folded", "same_key", "best_first", "rank_value", "KEY_PARTS"]
