@@ -60,3 +60,10 @@ per_file AS (
   FROM keyed GROUP BY file_id)
 SELECT f.file_id, f.week, lines, loaded, lines - loaded AS set_aside, keys, loaded - keys AS repeats
 FROM files f JOIN per_file USING (file_id)"""
+
+STORE_WEEK_GAPS = f"""WITH {REPORT_LINES},
+loaded AS (SELECT lower(rtrim(Account, ' ')) AS store, week, coalesce(max(Shipped), 0) > 0 AS shipped FROM report GROUP BY ALL),
+regular AS (SELECT store, count(*) FILTER (WHERE shipped) AS weeks_shipped FROM loaded WHERE store IS NOT NULL GROUP BY store
+            HAVING 2 * weeks_shipped > (SELECT count(DISTINCT week) FROM loaded))
+SELECT store, week, weeks_shipped FROM regular, (SELECT DISTINCT week FROM loaded) w
+WHERE NOT EXISTS (SELECT 1 FROM loaded l WHERE l.store = regular.store AND l.week = w.week)"""

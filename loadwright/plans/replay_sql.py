@@ -35,7 +35,7 @@ _CLEANED = ", ".join(f"split_part({c}, '.', 1) AS {c}" for c in _IDENTIFIERS)
 _BEST = f"QUALIFY row_number() OVER (PARTITION BY {_FOLD} ORDER BY {BEST_FIRST}) = 1"
 
 # The first accepted request and the first that overwrites; the rows stored when that one begins, cleaned.
-_SETTLED = f"""{_RUNS},
+SETTLED = f"""{_RUNS},
 turn AS (SELECT min(ord) AS begun, coalesce(min(ord) FILTER (mode = 'overwrite'), 1000000000) AS cleaned
          FROM decided WHERE status = 'loaded'),
 settled AS (
@@ -45,7 +45,7 @@ settled AS (
     SELECT {STORED} FROM (SELECT {STORED} FROM (SELECT {STORED} FROM stored
       UNION ALL SELECT {STORED} FROM run_lines, turn WHERE ord < cleaned) {_BEST}), turn t WHERE t.begun < t.cleaned))"""
 
-REPLAY_LOAD_RUNS = f"""WITH {_SETTLED}
+REPLAY_LOAD_RUNS = f"""WITH {SETTLED}
 SELECT {STORED} FROM (
   SELECT {STORED} FROM stored, turn WHERE cleaned = 1000000000
   UNION ALL SELECT {STORED} FROM settled, turn WHERE cleaned < 1000000000
@@ -72,7 +72,7 @@ SELECT run_id, status, mode, files_loaded, CAST(rows_uploaded AS BIGINT) AS rows
        CAST(rows_after AS BIGINT) AS rows_after, CAST(rows_before + rows_uploaded - rows_after AS BIGINT) AS duplicates_removed
 FROM seq"""
 
-RECORD_VERSIONS = f"""WITH {_SETTLED},
+RECORD_VERSIONS = f"""WITH {SETTLED},
 acc AS (SELECT run_id, ord FROM decided WHERE status = 'loaded'),
 states AS (
   SELECT NULL::BIGINT AS run_id, 0 AS ord, * FROM (SELECT {STORED} FROM stored {_BEST})
