@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.llm.batches import read_documents, slices, texts_of
+from loadwright.llm.worker_memory import keep_one
 from loadwright.llm.wordwise import PLAIN_WORD, WordwiseEncoder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -164,14 +165,9 @@ class BytePairCodec:
         return b"".join(out).decode("utf-8", "replace")
 
 
-_codecs: dict[str, BytePairCodec] = {}
-
-
 def codec_for(description: str) -> BytePairCodec:
-    """One codec for each Python worker and vocabulary; workers serve many tasks."""
-    if description not in _codecs:
-        _codecs[description] = BytePairCodec(description)
-    return _codecs[description]
+    """The worker's codec for a vocabulary."""
+    return keep_one(("codec", description), lambda: BytePairCodec(description))
 
 
 def encode_batches(batches: Iterator[pa.RecordBatch], description: str) -> Iterator[pa.RecordBatch]:

@@ -9,8 +9,12 @@ characters. The language with the highest sum over a text's words wins.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +23,32 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwright.llm.batches import read_documents, slices, texts_of
+from loadwright.llm.worker_memory import keep_one
 from loadwright.session import materialize
 
 UNDETERMINED = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+
+
+def _characters(*categories: str) -> str:
+    """All characters of some Unicode categories, as ranges of a pattern's character class."""
+    inside = [unicodedata.category(chr(k))[0] in categories for k in range(sys.maxunicode + 1)] + [False]
+    edges = [k for k in range(len(inside)) if inside[k] != inside[k - 1]]
+    return "".join(f"{re.escape(chr(a))}-{re.escape(chr(b - 1))}" for a, b in zip(edges[::2], edges[1::2], strict=True))
+
+
+# A word is a letter with the letters and combining marks that follow it; digits and fractions are none.
+LETTERS = re.compile(f"[{_characters('L')}][{_characters('L', 'M')}]*")
 LONGEST_PIECE = 5
-# Bounds of the model: labelled texts it is fitted on, and most frequent words and pieces it keeps, for each language.
-TRAINING_TEXTS = 4_000
-KEPT_TERMS = 50_000
-MAX_CACHED_WORDS = 400_000
+# Labelled texts of each language that the model is fitted on; that bounds its size.
+TRAINING_TEXTS = 2_000
+# Letters of the words whose scores are kept at hand.
+MAX_CACHED_LETTERS = 2_000_000
+
+
+@cache
+def script(letter: str) -> str | None:
+    """The first word of a letter's name, such as LATIN or CJK; None for other characters."""
+    return unicodedata.name(letter, "").partition(" ")[0] if unicodedata.category(letter)[0] == "L" else None
 
 
 def pieces(word: str, length: int) -> list[str]:
@@ -46,7 +67,9 @@ class LanguageModel:
         for length, (terms, table) in counts.items():
             logs = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(terms) + 1))
             self._tables[length] = {term: row for row, term in enumerate(terms)}, logs
+        self._scripts = {script(letter) for letter in self._tables.get(1, ((),))[0]} - {None}
         self._rows: dict[str, int] = {}
+        self._letters = 0
         self._scores = np.empty((1024, len(languages)))
 
     def _score(self, word: str) -> np.ndarray:
@@ -57,30 +80,45 @@ class LanguageModel:
                 return logs[found].mean(axis=0)
         return np.zeros(len(self.languages))
 
-    def predict(self, text: str) -> tuple[str, float]:
-        """The likeliest language and its probability; UNDETERMINED and 0 for a text without letters."""
+    def _totals(self, text: str) -> np.ndarray | None:
+        """The summed scores of a text's words by language; None without words."""
         words = LETTERS.findall(text.lower())
         if not words or not self.languages:
-            return UNDETERMINED, 0.0
-        if len(self._rows) > MAX_CACHED_WORDS:
+            return None
+        if self._letters > MAX_CACHED_LETTERS:
             self._rows.clear()
+            self._letters = 0
         for word in {word for word in words if word not in self._rows}:
             row = self._rows[word] = len(self._rows)
+            self._letters += len(word)
             if row == len(self._scores):
                 self._scores = np.concatenate([self._scores, np.empty_like(self._scores)])
             self._scores[row] = self._score(word)
         rows = np.fromiter(map(self._rows.__getitem__, words), np.int64, len(words))
-        total = self._scores[rows].sum(axis=0)
+        return self._scores[rows].sum(axis=0)
+
+    def predict(self, text: str) -> tuple[str, float]:
+        """The likeliest language and its probability; UNDETERMINED and 0 for a text without letters."""
+        total = self._totals(text)
+        if total is None:
+            return UNDETERMINED, 0.0
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
+    def recognise(self, text: str) -> str | None:
+        """The likeliest language, or None if the text has no letter in the scripts of those learnt."""
+        total = self._totals(text)
+        if total is None or self._scripts.isdisjoint(map(script, set(text))):
+            return None
+        return self.languages[int(total.argmax())]
+
 
-def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS, terms: int = KEPT_TERMS) -> LanguageModel:
+def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS, terms: int | None = None) -> LanguageModel:
     """Fit a model on about `texts` rows of each language, drawn by a hash of doc_id.
 
-    Reads doc_id, text and lang; rows without text or lang teach nothing. Only
-    the most frequent terms of each language are kept, so the model's size is
-    bounded; a kept term has its count in every language.
+    Reads doc_id, text and lang; rows without text or lang teach nothing. With
+    `terms`, only so many words and pieces of each length are kept for each
+    language, the most frequent; a kept term has its count in every language.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -109,10 +147,11 @@ def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS, terms: int = KEPT_TERM
     counted = materialize(labelled.where(draw < F.element_at(shares, F.col("lang")))
                           .mapInArrow(count, "lang string, length int, term string, n long")
                           .groupBy("lang", "length", "term").agg(F.sum("n").alias("n")))
-    # The sample is bounded, and so is each group that is ranked here.
-    frequent = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "term")
-    best = F.min("rank").over(Window.partitionBy("length", "term"))
-    kept = counted.withColumn("rank", F.row_number().over(frequent)).withColumn("best", best).where(F.col("best") <= terms)
+    kept = counted
+    if terms is not None:  # the sample is bounded, and so is each group that is ranked here
+        frequent = Window.partitionBy("lang", "length").orderBy(F.desc("n"), "term")
+        best = F.min("rank").over(Window.partitionBy("length", "term"))
+        kept = counted.withColumn("rank", F.row_number().over(frequent)).withColumn("best", best).where(F.col("best") <= terms)
     found, languages, counts = kept.select("lang", "length", "term", "n").toArrow(), sorted(sizes), {}
     for length in pc.unique(found["length"]).to_pylist():
         part = found.filter(pc.equal(found["length"], length)).combine_chunks()
@@ -130,11 +169,13 @@ def held_out(doc_id: Column) -> Column:
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred and score of each row; reads doc_id and text, a null text is undetermined."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the terms kept
+    name = uuid.uuid4().hex
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the texts it was fitted on
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = keep_one(("languages", name), lambda: shared.value)
         for batch in slices(batches):
-            found = [shared.value.predict(text) for text in texts_of(batch)]
+            found = [model.predict(text) for text in texts_of(batch)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([f[0] for f in found], pa.string()),
                  pa.array([f[1] for f in found], pa.float64())], ["doc_id", "lang_pred", "score"])
@@ -143,17 +184,27 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of docs, unchanged, whose text has a recognisable language.
+    """The rows of docs whose text is in a language like those learnt; a missing `lang` is filled in.
 
-    A model without languages can't tell; then all texts with letters stay.
+    Texts without letters go, and so do those wholly in scripts that no
+    labelled text has. Otherwise rows stay as they are. A model without languages can't
+    tell; then all texts with letters stay.
     """
+    name = uuid.uuid4().hex
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = keep_one(("languages", name), lambda: shared.value)
         for batch in slices(batches):
-            model = shared.value
-            yield batch.filter(pa.array([model.predict(text)[0] != UNDETERMINED if model.languages
-                                         else LETTERS.search(text) is not None for text in texts_of(batch)], pa.bool_()))
+            if not model.languages:
+                yield batch.filter(pa.array([LETTERS.search(text) is not None for text in texts_of(batch)], pa.bool_()))
+                continue
+            found = pa.array([model.recognise(text) for text in texts_of(batch)], pa.string())
+            if "lang" in batch.schema.names:
+                field = batch.schema.field("lang")
+                batch = batch.set_column(batch.schema.get_field_index("lang"), field,
+                                         pc.coalesce(batch.column("lang"), found.cast(field.type)))
+            yield batch.filter(found.is_valid())
     return docs.mapInArrow(keep, docs.schema)
 
 

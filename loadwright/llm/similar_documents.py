@@ -202,6 +202,31 @@ def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(_may_be_similar("one", "other")).select("a", "b"))
 
 
+def _still_open(shared: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in separate components that share a signature, as far as they may be similar.
+
+    Components are paired first. Many signatures are shared by exactly the same
+    components and one of them says as much as all, so that a family of texts
+    isn't paired anew for each signature it has in common with another.
+    """
+    member = sets.join(labels, F.col("set_key") == F.col("node"), "left").select(
+        "set_key", "size", "sketch", F.coalesce("component", "set_key").alias("component"))
+    member = materialize(member)
+    met = shared.join(member.select("set_key", "component"), "set_key").groupBy("signature", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = F.xxhash64("component")
+    among = met.groupBy("signature").agg(F.count(F.lit(1)).alias("components"), F.sum("n").alias("n"), F.bit_xor(mixed).alias("x"),
+                                         F.sum(F.shiftright(mixed, 24)).alias("y"))
+    # Two sets alone with a signature have been compared already.
+    chosen = among.where("components > 1 and n > 2").groupBy("components", "x", "y").agg(F.min("signature").alias("signature"))
+    met = materialize(met.join(chosen.select("signature"), "signature").select("signature", "component"))
+    one, other = met.alias("one"), met.alias("other")
+    apart = one.join(other, (F.col("one.signature") == F.col("other.signature")) & (F.col("one.component") < F.col("other.component"))
+                     ).select(F.col("one.component").alias("low"), F.col("other.component").alias("high")).distinct()
+    return (apart.join(member.alias("one"), F.col("low") == F.col("one.component"))
+            .join(member.alias("other"), (F.col("high") == F.col("other.component")) & _may_be_similar("one", "other"))
+            .select(F.least("one.set_key", "other.set_key").alias("a"), F.greatest("one.set_key", "other.set_key").alias("b")))
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest doc_id reachable by similarity) of each row.
 
@@ -222,18 +247,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     links = materialize(similar_pairs(stars, materialize(texts_for(docs, sets, _keys_in(stars)))))
     labels = connected_components(links)
 
-    labelled = (shared.join(labels, shared.set_key == labels.node, "left")
-                .select("signature", "set_key", F.coalesce("component", "set_key").alias("component")))
-    apart = (labelled.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                               F.count(F.lit(1)).alias("n")).where("low < high and n > 2"))
-    unsettled = materialize(labelled.join(apart.select("signature"), "signature")
-                            .join(distinct_sets.select("set_key", "size", "sketch"), "set_key"))
-    one, other = unsettled.alias("one"), unsettled.alias("other")
-    open_pairs = (one.join(other, (F.col("one.signature") == F.col("other.signature"))
-                           & (F.col("one.component") < F.col("other.component")) & _may_be_similar("one", "other"))
-                  .select(F.least("one.set_key", "other.set_key").alias("a"),
-                          F.greatest("one.set_key", "other.set_key").alias("b")).distinct()
-                  .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
+    open_pairs = _still_open(shared, distinct_sets, labels).join(
+        stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     open_pairs = materialize(open_pairs)
     more = materialize(similar_pairs(open_pairs, materialize(texts_for(docs, sets, _keys_in(open_pairs)))))
     if not more.isEmpty():

@@ -8,6 +8,8 @@ import io
 import os
 import random
 import zlib
+from collections import Counter
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -179,6 +181,51 @@ def test_texts_stay_where_no_language_is_labelled(docs):
     assert {r["doc_id"] for r in kept.collect()} == set(range(3, len(TEXTS)))
 
 
+def test_letters_and_marks_make_words():
+    assert language_id.LETTERS.findall("½ ² ① Ⅷ _ 7 ___") == []
+    assert language_id.LETTERS.findall("naïve x2y हिन्दी 𐐀b") == ["naïve", "x", "y", "हिन्दी", "𐐀b"]
+
+
+def test_missing_languages_are_filled_in_and_foreign_letters_go(spark):
+    rows = [(1, "the house", "en"), (2, "das haus", "de"), (3, "the the", None), (4, "日本語", None), (5, "½ ²", "en"), (6, "haus", "en")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language_id.keep_identified(table, language_id.fit(table.where("doc_id < 3")))
+    assert {(r["doc_id"], r["lang"]) for r in kept.collect()} == {(1, "en"), (2, "de"), (3, "en"), (6, "en")}
+
+
+def plain_score(model_texts, word, languages):
+    """Mean log frequency of the word, or of its longest known pieces, by language."""
+    for length in (0, 5, 4, 3, 2, 1):
+        def cut(w, length=length):
+            marked = f"<{w}>"
+            return [marked[k:k + length] for k in range(len(marked) - length + 1)] if length else [w]
+        counts = {lang: Counter(piece for w in model_texts[lang].split() for piece in cut(w)) for lang in languages}
+        terms = set().union(*counts.values())
+        known = [piece for piece in cut(word) if piece in terms]
+        if known:
+            return [sum(log((counts[lang][p] + 0.5) / (sum(counts[lang].values()) + 0.5 * len(terms) + 1)) for p in known) / len(known)
+                    for lang in languages]
+    return [0.0] * len(languages)
+
+
+def test_language_scores_equal_a_plain_scorer(spark):
+    texts = {"a": "sun moon sunny moonlight river", "b": "sol luna soleado rio moon moon"}
+    model = language_id.fit(spark.createDataFrame([(k, t, lang) for k, (lang, t) in enumerate(texts.items())],
+                                                  "doc_id long, text string, lang string"))
+    for text in ("moon", "sunlight", "lunar rio", "xyz q", "sun sun luna"):
+        totals = np.sum([plain_score(texts, word, ["a", "b"]) for word in text.split()], axis=0)
+        right = np.exp(totals - totals.max()) / np.exp(totals - totals.max()).sum()
+        language, score = model.predict(text)
+        assert language == "ab"[int(totals.argmax())] and score == pytest.approx(right.max())
+
+
+def test_languages_of_held_out_texts(spark):
+    docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
+    found = language_id.document_languages(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01").join(docs.select("doc_id", "lang"), "doc_id")
+    judged = found.where("held_out and lang is not null and lang_pred <> 'und'")
+    assert judged.where("lang = lang_pred").count() >= 0.98 * judged.count() > 100
+
+
 def test_a_kept_word_counts_in_every_language(spark):
     rows = [(1, "sun " * 10 + "moon " * 5, "a"), (2, "sun " * 9 + "moon " * 10, "b")]
     model = language_id.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), terms=1)
