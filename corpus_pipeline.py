@@ -1,6 +1,6 @@
 """Preparing a document collection for training: five stages, each over what the one before kept.
 
-Languages are identified and texts without one dropped; of each group of near
+Languages are identified, missing ones filled in and texts without one dropped; of each group of near
 duplicates one document stays; documents contaminated by benchmark passages go;
 secrets are masked; and the rest is encoded for training, with the text decoded
 again as a check. All stages but the last keep the columns of documents.
@@ -17,7 +17,7 @@ from loadwright.session import scratch_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognisable."""
+    """Fill in missing languages, and drop documents in which none is recognisable."""
     return language_id.keep_identified(docs, language_id.fit(docs))
 
 
