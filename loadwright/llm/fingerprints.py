@@ -120,6 +120,10 @@ def compare_with_edits(docs: DataFrame, one_in: int = KEEP_ONE_IN) -> DataFrame:
     first). Also compares with the next document itself. Reads doc_id, which
     must not be null, and text; a null text counts as empty; rows with equal
     doc_id follow each other in descending order of text.
+
+    near_edited and near_next compare the fingerprints themselves.
+    shingles_near_next and contained_in_next compare all shingles where one of
+    the texts has no hash below the threshold.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, held = Shingler(), None
@@ -134,21 +138,21 @@ def compare_with_edits(docs: DataFrame, one_in: int = KEEP_ONE_IN) -> DataFrame:
                     edited = last_text[:len(last_text) - half] + text[:half]
                     edited_hashes = shingles(edited)
                     beside_next = comparable(last_hashes, hashes, one_in)
+                    sketch, edited_sketch, next_sketch = (keep_small(h, one_in) for h in (last_hashes, edited_hashes, hashes))
                     rows.append((last_id, len(last_text), hashlib.sha256(edited.encode()).hexdigest(),
-                                 to_text(keep_small(last_hashes, one_in)), to_text(keep_small(edited_hashes, one_in)),
-                                 sketch_likeness(*comparable(last_hashes, edited_hashes, one_in)),
-                                 sketch_likeness(*beside_next), containment(*beside_next)))
+                                 to_text(sketch), to_text(edited_sketch), sketch_likeness(sketch, edited_sketch),
+                                 sketch_likeness(sketch, next_sketch), sketch_likeness(*beside_next), containment(*beside_next)))
                 held = None if guest else (doc_id, text, place, hashes)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)], names)
 
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next",
-             "contained_in_next"]
-    kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 3]
+             "shingles_near_next", "contained_in_next"]
+    kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 4]
     ordered = _in_descending_order(docs.select(F.col("doc_id").cast("long"), "text"))
     return ordered.mapInArrow(compare, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                               "edited_fingerprint string, near_edited double, near_next double, "
-                              "contained_in_next double")
+                              "shingles_near_next double, contained_in_next double")
 
 
 def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

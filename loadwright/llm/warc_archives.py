@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -38,7 +39,8 @@ def mark_repeats(pages: DataFrame, smallest: int = SMALLEST_REVISIT) -> DataFram
     """page_id, url, html and refers_to: of pages with equal html, the one with the largest page_id.
 
     refers_to is null for that page itself, for pages that are alone and for
-    payloads below `smallest` bytes. A null html counts as empty.
+    payloads below `smallest` bytes. A null html counts as empty, and a page
+    without page_id repeats nothing.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     sums = pages.select("page_id", F.sha1(payload).alias("_digest"), F.octet_length(payload).alias("_bytes"))
@@ -52,8 +54,10 @@ def mark_repeats(pages: DataFrame, smallest: int = SMALLEST_REVISIT) -> DataFram
 def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Write a record for each page and return the archives' paths.
 
-    Reads page_id, url and html. Archives of failed attempts stay in the folder
-    but are not listed.
+    Reads page_id, url and html; other columns are ignored. A null html or url
+    counts as empty. A page without page_id is stored whole and stands for no
+    other. Archives of failed attempts stay in the folder but are not listed;
+    an empty table makes none.
     """
     dictionary, date = train_dictionary(pages), datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -66,7 +70,8 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
                     uri, store, path = new_file(folder, ".warc.zst")
                     writer = ArchiveWriter(store.open_output_stream(path), dictionary)
                     paths.append(uri)
-                writer.add(record_bytes(f"{PAGE}{page_id}", url or "", html.encode(), date,
+                name = f"none-{uuid.uuid4().hex}" if page_id is None else page_id  # records need an id of their own
+                writer.add(record_bytes(f"{PAGE}{name}", url or "", html.encode(), date,
                                         None if other is None else f"{PAGE}{other}"))
                 if writer.written >= archive_bytes:
                     writer.close()
@@ -109,9 +114,12 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """All pages written to archives and read back: what kind of record each became."""
+    """All pages written to archives and read back: what kind of record each became.
+
+    A page without page_id has none here either.
+    """
     archives = write_archives(read_documents(spark, folder, "pages"), scratch_path(spark, "archives"))
-    page = lambda name: F.regexp_replace(name, PAGE, "").cast("long")
+    page = lambda name: F.regexp_replace(name, PAGE, "").try_cast("long")
     return read_archives(archives, with_payload=False).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"), "problem")

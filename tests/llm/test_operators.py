@@ -132,13 +132,31 @@ def test_fingerprints_follow_edits(docs, nothing):
     assert fingerprints.sketch_containment(b, fingerprints.merge_sketches(a, b)) == 1
 
 
+def test_pages_without_id_or_content(spark, scratch):
+    page = "made up " * 200
+    rows = [(None, None, page, 1), (None, "u", None, 1), (1, "u", page, 1), (2, "u", page, 1), (3, None, "", 1)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, payload_digest int")
+    pages.write.parquet(f"{scratch}/pages.parquet")
+    found = sorted(((r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"])
+                    for r in warc_archives.archived_pages(spark, scratch).collect()), key=str)
+    assert found == [(1, 1600, "revisit", 2), (2, 1600, "response", None), (3, 0, "response", None), (None, 0, "response", None),
+                     (None, 1600, "response", None)]
+    archives = warc_archives.write_archives(pages.limit(0), f"{scratch}/none")
+    assert warc_archives.read_archives(archives).collect() == []
+
+
 def test_short_texts_without_a_small_hash_are_compared_in_full(spark):
     smallest = lambda text: fingerprints.Shingler()(text)[0]
     short = next(text for k in range(100) if smallest(text := prose(k, 9)) >= (1 << 64) // fingerprints.KEEP_ONE_IN)
     rows = [(3, short), (2, f"{LONG} {short}"), (1, short), (0, f"{short} end")]
     found = by_id(fingerprints.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")))
-    assert found[3]["contained_in_next"] == 1 and 0 < found[3]["near_next"] < 0.01
-    assert found[1]["contained_in_next"] == 1 and found[1]["near_next"] == 5 / 6
+    assert found[3]["contained_in_next"] == 1 and 0 < found[3]["shingles_near_next"] < 0.01
+    assert found[1]["contained_in_next"] == 1 and found[1]["shingles_near_next"] == 5 / 6
+    for k, other in ((3, 2), (2, 1), (1, 0), (0, 3)):  # likeness is that of the fingerprints as given
+        own, beside, edited = (set(fingerprints.from_text(f).tolist()) for f in (
+            found[k]["fingerprint"], found[other]["fingerprint"], found[k]["edited_fingerprint"]))
+        assert found[k]["near_next"] == len(own & beside) / len(own | beside)
+        assert found[k]["near_edited"] == len(own & edited) / len(own | edited)
     part, whole = (fingerprints.from_text(found[k]["fingerprint"]) for k in (3, 2))
     assert fingerprints.sketch_containment(part, whole) is None
 
