@@ -25,6 +25,7 @@ from loadwright.llm.components import connected_components
 from loadwright.llm.segment_signatures import (SIMILAR_PERCENT, SKETCH_WORDS, WIDE, parity_sketch, signatures,
                                                spare_signatures)
 from loadwright.llm.shingles import Shingler
+from loadwright.llm.worker_memory import keep_one
 from loadwright.operators.sizing import join_checked
 from loadwright.session import materialize, shuffle_partitions
 
@@ -36,7 +37,7 @@ def _key_of(hashes: np.ndarray) -> int:
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, set_key (null for an empty set), spare signatures and sketch of each row."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingler()
+        shingles = keep_one("shingles", Shingler)
         for batch in slices(batches):
             sets = [shingles(text) for text in texts_of(batch)]
             yield pa.RecordBatch.from_arrays(
@@ -96,7 +97,7 @@ def shared_signatures(docs: DataFrame) -> DataFrame:
     names = ["part", "known", "signatures", "keys", "owners"]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingler()
+        shingles = keep_one("shingles", Shingler)
         for nth, batch in enumerate(slices(batches)):
             sets = {_key_of(s): s for s in map(shingles, texts_of(batch)) if len(s)}
             signs = [signatures(s) for s in sets.values()]
@@ -174,7 +175,7 @@ def texts_for(docs: DataFrame, sets: DataFrame, keys: DataFrame) -> DataFrame:
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs (a, b) of set keys whose sets are similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, decompressor = Shingler(), zstandard.ZstdDecompressor()
+        shingles, decompressor = keep_one("shingles", Shingler), zstandard.ZstdDecompressor()
         last_key, last = None, None  # pairs of one key often follow each other
         for batch in batches:
             similar = []
@@ -218,12 +219,20 @@ def _still_open(shared: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFr
                                          F.sum(F.shiftright(mixed, 24)).alias("y"))
     # Two sets alone with a signature have been compared already.
     chosen = among.where("components > 1 and n > 2").groupBy("components", "x", "y").agg(F.min("signature").alias("signature"))
-    met = materialize(met.join(chosen.select("signature"), "signature").select("signature", "component"))
+    extent = member.groupBy("component").agg(F.count(F.lit(1)).alias("members"), F.min("size").alias("smallest"),
+                                             F.max("size").alias("size"), F.first("sketch").alias("sketch"))
+    met = materialize(met.join(chosen.select("signature"), "signature").join(extent, "component")
+                      .withColumn("group", F.struct("members", "component")))
     one, other = met.alias("one"), met.alias("other")
-    apart = one.join(other, (F.col("one.signature") == F.col("other.signature")) & (F.col("one.component") < F.col("other.component"))
-                     ).select(F.col("one.component").alias("low"), F.col("other.component").alias("high")).distinct()
-    return (apart.join(member.alias("one"), F.col("low") == F.col("one.component"))
-            .join(member.alias("other"), (F.col("high") == F.col("other.component")) & _may_be_similar("one", "other"))
+    # Some sizes have to match; where both are single sets, their sketches as well.
+    fits = ((100 * F.col("one.size") >= SIMILAR_PERCENT * F.col("other.smallest"))
+            & (100 * F.col("other.size") >= SIMILAR_PERCENT * F.col("one.smallest"))
+            & ((F.col("other.members") > 1) | _may_be_similar("one", "other")))
+    apart = one.join(other, (F.col("one.signature") == F.col("other.signature")) & (F.col("one.group") < F.col("other.group")) & fits
+                     ).select(F.col("one.component").alias("few"), F.col("other.component").alias("many")).distinct()
+    # Members of the smaller component go first; those of the larger join only where they may be similar.
+    return (apart.join(member.alias("one"), F.col("few") == F.col("one.component"))
+            .join(member.alias("other"), (F.col("many") == F.col("other.component")) & _may_be_similar("one", "other"))
             .select(F.least("one.set_key", "other.set_key").alias("a"), F.greatest("one.set_key", "other.set_key").alias("b")))
 
 
