@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the counts and totals, built on the shared report fragments."""
 
-from loadwright.plans.report_sql import BEST_FIRST, CLEANED_LINES, REPORT_LINES, STORED, STORED_TABLE
+from loadwright.plans.report_sql import BEST_FIRST, CLEANED_LINES, REBUILT, REPORT_LINES, STORED, STORED_TABLE
 
 _FOLD = "lower(rtrim(Record, ' '))"
 _WEEKS = """weeks AS (
@@ -29,11 +29,7 @@ SELECT f.file_id, f.week, coalesce(lines, 0) AS lines, coalesce(loaded, 0) AS lo
        coalesce(loaded, 0) - coalesce(keys, 0) AS repeats
 FROM files f LEFT JOIN per_file USING (file_id)"""
 
-_REBUILT = f"""{REPORT_LINES}, {STORED_TABLE},
-rebuilt AS (SELECT {STORED} FROM (SELECT {STORED} FROM stored UNION ALL SELECT {STORED} FROM report)
-            QUALIFY row_number() OVER (PARTITION BY {_FOLD} ORDER BY {BEST_FIRST}) = 1)"""
-
-WEEKLY_ACCOUNT_TOTALS = f"""WITH {_REBUILT}
+WEEKLY_ACCOUNT_TOTALS = f"""WITH {REBUILT}
 SELECT Account, CAST(ShipDate + CAST((6 - dayofweek(ShipDate)) AS INTEGER) AS DATE) AS week,
        count(*) AS lines, CAST(coalesce(sum(Shipped), 0) AS BIGINT) AS shipped,
        CAST(coalesce(sum(ExtPrice), 0) AS DECIMAL(28,2)) AS ext_price,

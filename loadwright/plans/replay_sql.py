@@ -72,7 +72,8 @@ SELECT run_id, status, mode, files_loaded, CAST(rows_uploaded AS BIGINT) AS rows
        CAST(rows_after AS BIGINT) AS rows_after, CAST(rows_before + rows_uploaded - rows_after AS BIGINT) AS duplicates_removed
 FROM seq"""
 
-RECORD_VERSIONS = f"""WITH {SETTLED},
+# The whole stored table after each accepted request, and before the first (ord 0).
+_STATES = f"""{SETTLED},
 acc AS (SELECT run_id, ord FROM decided WHERE status = 'loaded'),
 states AS (
   SELECT NULL::BIGINT AS run_id, 0 AS ord, * FROM (SELECT {STORED} FROM stored {_BEST})
@@ -81,10 +82,27 @@ states AS (
     SELECT {STORED} FROM (SELECT {STORED} FROM stored WHERE a.ord < t.cleaned
       UNION ALL SELECT {STORED} FROM settled WHERE a.ord >= t.cleaned
       UNION ALL SELECT {STORED} FROM run_lines rl WHERE rl.ord <= a.ord AND (a.ord < t.cleaned OR rl.ord >= t.cleaned))
-    {_BEST}) w),
+    {_BEST}) w)"""
+
+RECORD_VERSIONS = f"""WITH {_STATES},
 changes AS (
   SELECT *, lag({{'r': ({STORED})}}) OVER (PARTITION BY {_FOLD} ORDER BY ord) AS prev FROM states)
 SELECT {_FOLD} AS key,
        CAST(CASE WHEN ord = 0 THEN 0 ELSE row_number() OVER (PARTITION BY {_FOLD}, ord = 0 ORDER BY ord) END AS INTEGER) AS version,
        run_id, {STORED}
 FROM changes WHERE ord = 0 OR prev IS NULL OR prev IS DISTINCT FROM {{'r': ({STORED})}}"""
+
+RESTATED_WEEKS = f"""WITH {_STATES},
+steps AS (SELECT run_id, ord, coalesce(lag(ord) OVER (ORDER BY ord), 0) AS earlier FROM acc),
+totals AS (
+  SELECT ord, CAST(ShipDate + CAST((6 - dayofweek(ShipDate)) AS INTEGER) AS DATE) AS week, count(*) AS lines,
+         CAST(coalesce(sum(Shipped), 0) AS BIGINT) AS shipped, CAST(coalesce(sum(ExtPrice), 0) AS DECIMAL(28,2)) AS ext_price
+  FROM states WHERE ShipDate IS NOT NULL GROUP BY ALL),
+compared AS (
+  SELECT s.run_id, w.week, coalesce(b.lines, 0) AS lines_before, coalesce(a.lines, 0) AS lines_after,
+         coalesce(b.shipped, 0) AS shipped_before, coalesce(a.shipped, 0) AS shipped_after,
+         coalesce(b.ext_price, 0) AS ext_price_before, coalesce(a.ext_price, 0) AS ext_price_after
+  FROM steps s CROSS JOIN (SELECT DISTINCT week FROM totals) w
+  LEFT JOIN totals b ON b.ord = s.earlier AND b.week = w.week LEFT JOIN totals a ON a.ord = s.ord AND a.week = w.week)
+SELECT * FROM compared
+WHERE lines_before <> lines_after OR shipped_before <> shipped_after OR ext_price_before <> ext_price_after"""

@@ -40,14 +40,14 @@ def _ident(c: str) -> str:
     return f"CASE WHEN NOT {_miss(c)} THEN split_part({c}, '.', 1) END"
 
 
-_HEADERS = [("Invoice #", "Invoice"), ("Invoice Date", "ShipDate"), ("Store", "Account"),
-            ("Customer #", "Customer"), ("DC Item #", "Item"), ("Brand Item #", "Product"),
-            ("Brand Item Description", "Description"), ("Qty Ordered", "Ordered"),
-            ("Qty Shipped", "Shipped"), ("Average Unit Price", "UnitPrice"),
-            ("Average Unit Cost", "UnitCost"), ("Ext Price", "ExtPrice"), ("Ext Cost", "ExtCost")]
+COLUMN_HEADERS = [("Invoice #", "Invoice"), ("Invoice Date", "ShipDate"), ("Store", "Account"),
+                  ("Customer #", "Customer"), ("DC Item #", "Item"), ("Brand Item #", "Product"),
+                  ("Brand Item Description", "Description"), ("Qty Ordered", "Ordered"),
+                  ("Qty Shipped", "Shipped"), ("Average Unit Price", "UnitPrice"),
+                  ("Average Unit Cost", "UnitCost"), ("Ext Price", "ExtPrice"), ("Ext Cost", "ExtCost")]
 
 ACCEPTED = " AND ".join(f"(list_contains(headers, '{h}') OR list_contains(headers, '{n}'))"
-                        for h, n in _HEADERS)
+                        for h, n in COLUMN_HEADERS)
 
 # One row per export file: its week (NULL unless the name is exactly 'Week Ending MM-DD-YYYY.csv')
 # and whether its headers carry all 13 columns.
@@ -142,6 +142,11 @@ rows_in AS (SELECT {STORED} FROM stored UNION ALL SELECT {STORED} FROM report)
 SELECT {STORED} FROM rows_in
 QUALIFY row_number() OVER (PARTITION BY lower(rtrim(Record, ' ')) ORDER BY {BEST_FIRST}) = 1"""
 
+# The table rebuilt from history and all exports, for SQL that goes on from it.
+REBUILT = f"""{REPORT_LINES}, {STORED_TABLE},
+rebuilt AS (SELECT {STORED} FROM (SELECT {STORED} FROM stored UNION ALL SELECT {STORED} FROM report)
+            QUALIFY row_number() OVER (PARTITION BY lower(rtrim(Record, ' ')) ORDER BY {BEST_FIRST}) = 1)"""
+
 INVALID_VALUES = f"""WITH {CLEANED_LINES},
 cells AS (
   SELECT file_id, line_no, Record, c.column, c.value, c.reason FROM keyed,

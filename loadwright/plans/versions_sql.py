@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for jobs that compare, undo or migrate the stored table."""
 
 from loadwright.plans.replay_sql import SETTLED
-from loadwright.plans.report_sql import BEST_FIRST, REPORT_LINES, STORED, STORED_TABLE
+from loadwright.plans.report_sql import BEST_FIRST, COLUMN_HEADERS, REPORT_LINES, STORED, STORED_TABLE
 
 _FOLD = "lower(rtrim(Record, ' '))"
 _BEST = f"QUALIFY row_number() OVER (PARTITION BY {_FOLD} ORDER BY {BEST_FIRST}) = 1"
@@ -47,3 +47,17 @@ SELECT key, CASE WHEN EXISTS (SELECT 1 FROM newer n WHERE n.key IS NOT DISTINCT
 UNION ALL
 SELECT key, CASE WHEN EXISTS (SELECT 1 FROM older o WHERE o.key IS NOT DISTINCT FROM c.key) THEN 'changed_to' ELSE 'added' END,
        {STORED} FROM came c"""
+
+_CARRIED = " + ".join(f"CAST(list_contains(headers, '{h}') OR list_contains(headers, '{n}') AS INTEGER)" for h, n in COLUMN_HEADERS)
+_KNOWN = ", ".join(f"'{name}'" for pair in COLUMN_HEADERS for name in pair)
+_WRITTEN = r"week ending ([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})( \([0-9]+\))?[.]csv"
+
+TABLE_WITH_RECOVERED_FILES = f"""WITH {REPORT_LINES}, {STORED_TABLE},
+readable AS (
+  SELECT file_id FROM files
+  WHERE regexp_full_match(lower(name), '{_WRITTEN}')
+    AND try_strptime(regexp_replace(lower(name), '{_WRITTEN}', '\\1-\\2-\\3'), '%m-%d-%Y') IS NOT NULL
+    AND (accepted OR {_CARRIED} = 12
+         AND len(list_filter(headers, lambda h: h NOT IN ({_KNOWN}, 'Record', 'Notes'))) = 1))
+SELECT {STORED} FROM (SELECT {STORED} FROM stored
+                      UNION ALL SELECT {STORED} FROM keyed WHERE line_ok AND file_id IN (SELECT file_id FROM readable)) {_BEST}"""
