@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadwright.functions.keys import folded
-from loadwright.plans import replay, replay_sql, runs
+from loadwright.plans import replay, replay_sql, restatements, runs
 from loadwright.sinks.tables import read_stored, versions
 from tables import EXPORT_HEADERS, WEEK_1, WEEK_2, write_tables
 
@@ -82,6 +82,7 @@ def test_replay_and_versions_equal_the_published_tables(spark, scratch, modes):
     found = bag(replay.record_versions(spark, folder))
     assert found == sorted(expected, key=repr) == duckdb_rows(folder, replay_sql.RECORD_VERSIONS)
     assert bag(replay.replay_load_runs(spark, folder)) == duckdb_rows(folder, replay_sql.REPLAY_LOAD_RUNS)
+    assert bag(restatements.restated_weeks(spark, folder)) == duckdb_rows(folder, replay_sql.RESTATED_WEEKS)
 
 
 def test_review_counts_every_accepted_request_once(spark, scratch, monkeypatch):
