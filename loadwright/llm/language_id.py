@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadwright.llm.batches import read_documents, slices, texts_of
-from loadwright.llm.worker_memory import keep_one
+from loadwright.llm.worker_memory import keep_nothing, keep_one
 from loadwright.session import materialize
 
 UNDETERMINED = "und"
@@ -128,6 +128,7 @@ def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS, terms: int | None = No
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_nothing()
         found: dict[tuple[str, int], Counter] = defaultdict(Counter)
         for batch in slices(batches):
             for text, lang in zip(texts_of(batch), batch.column("lang").to_pylist(), strict=True):

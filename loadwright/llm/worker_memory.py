@@ -13,6 +13,12 @@ from typing import Any
 _kept: tuple[Any, Any] = (None, None)
 
 
+def keep_nothing() -> None:
+    """Make room for work that keeps nothing itself but needs memory."""
+    global _kept
+    _kept = (None, None)
+
+
 def keep_one(key: Any, make: Callable[[], Any]) -> Any:
     """What was made for this key, made anew if something else was kept since."""
     global _kept
