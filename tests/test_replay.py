@@ -111,3 +111,11 @@ def test_rows_of_an_earlier_version_stay_readable(spark, scratch):
     runs.replay_into(spark, folder, root)
     assert read_stored(spark, root, 0).count() == len(HISTORY)
     assert read_stored(spark, root, 0).where(F.col("Record") == "900.1.1").count() == 1
+
+
+def test_requests_on_a_settled_table_are_compared_with_it_at_once(spark, scratch, monkeypatch):
+    modes = [("01-06-2024", "-o"), ("01-13-2024", ""), ("01-06-2024", "-o"), ("01-13-2024", "-o")]
+    folder, root, read = tables_with(spark, f"{scratch}/in", modes), f"{scratch}/table", []
+    monkeypatch.setattr(runs, "read_stored", lambda *args: read.append(1) or read_stored(*args))
+    assert [result.snapshot for _, result in runs.replay_into(spark, folder, root)] == [1, 2, 3, 4]
+    assert len(read) == 1
