@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.keys import folded
 from loadwright.operators.sizing import join_checked
 from loadwright.plans.report import LINE_ID, all_weeks_report
+from loadwright.session import materialize
 from loadwright.sources.exports import file_facts
 from loadwright.sources.tables import read_table, table_scan
 
@@ -86,10 +87,12 @@ def labelled_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     The last report of each folded key is found with one aggregation
     (partial per map task, so a hot key costs one row per task), then joined
-    back to the lines.
+    back to the lines. These are cleaned once for both, and only the columns
+    that predictions need are kept.
     """
     files = file_facts(read_table(spark, folder, "export_files")).select("file_id", "received_at")
-    lines = all_weeks_report(spark, folder, with_week=True).join(files, "file_id").withColumn("key", folded("Record"))
+    lines = materialize(all_weeks_report(spark, folder, with_week=True).join(files, "file_id")
+                        .select(*LINE_ID, "Record", "Ordered", "Shipped", "week", "received_at")).withColumn("key", folded("Record"))
     arrival = F.struct("received_at", "file_id", "line_no")
     last = lines.groupBy("key").agg(F.max_by(F.struct(F.col("file_id").alias("last_file"),
                                                       F.col("Shipped").alias("last_shipped")), arrival).alias("last"))
@@ -135,7 +138,8 @@ def correction_likelihood(spark: SparkSession, folder: str, horizon_weeks: int =
     Learned from older weeks, whose corrections have had time to arrive; the
     newest `horizon_weeks` weeks are scored.
     """
-    lines = labelled_lines(spark, folder)
+    # Read for the newest week, the base rate, the model and the scores: labelled once for all of them.
+    lines = materialize(labelled_lines(spark, folder).select(*LINE_ID, "Record", "week", "corrected", *FEATURES))
     newest = lines.agg(F.max("week")).first()[0]
     if newest is None:
         return lines.select(*LINE_ID, "Record", "week").withColumn("likelihood", F.lit(None).cast("double"))

@@ -48,3 +48,11 @@ def test_sql_binds_values_by_name(spark, data_dir):
     direct = table_scan(spark, folder).where(F.col("Shipped") >= 10).groupBy("Account").count()
     bound = sql.sql_query(spark, folder, args={"min_shipped": 10}).select("Account", F.col("rows").alias("count"))
     assert sorted(map(tuple, direct.collect()), key=repr) == sorted(map(tuple, bound.collect()), key=repr)
+
+
+def test_lines_are_cleaned_once_for_all_passes_over_them(spark, scratch):
+    files = [(1, "exports/dc-001/Week Ending 01-06-2024.csv", dt.datetime(2024, 1, 8), EXPORT_HEADERS)]
+    lines = [(1, 1, "5000", "1/2/2024", "101", "9001", "77", "700", "Crust", "1", "1", "$1", "$8.00", "$1", "$8.00", None)]
+    folder = write_tables(spark, f"{scratch}/in", files, lines)
+    for query in (learned.correction_likelihood,):
+        assert "invoice_no" not in query(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
