@@ -54,7 +54,8 @@ def unit_price_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     price changes are not flagged; a price 37% or more away from the usual one is).
     """
     stored = table_scan(spark, folder).select("Product", "UnitPrice", "UnitCost")
-    report = all_weeks_report(spark, folder)
+    # Read for the medians, for the deviations from them and for the scores: cleaned once for all three.
+    report = materialize(all_weeks_report(spark, folder).select(*LINE_ID, "Record", "Product", "UnitPrice", "UnitCost"))
     seen = stored.unionByName(report.select("Product", "UnitPrice", "UnitCost")).where(F.col("Product").isNotNull())
     usual = usual_amounts(seen).where(F.col("n") >= MIN_OBSERVATIONS)
     scored = (report.join(usual, "Product")

@@ -54,5 +54,5 @@ def test_lines_are_cleaned_once_for_all_passes_over_them(spark, scratch):
     files = [(1, "exports/dc-001/Week Ending 01-06-2024.csv", dt.datetime(2024, 1, 8), EXPORT_HEADERS)]
     lines = [(1, 1, "5000", "1/2/2024", "101", "9001", "77", "700", "Crust", "1", "1", "$1", "$8.00", "$1", "$8.00", None)]
     folder = write_tables(spark, f"{scratch}/in", files, lines)
-    for query in (learned.correction_likelihood,):
+    for query in (learned.unit_price_anomalies, learned.correction_likelihood):
         assert "invoice_no" not in query(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
