@@ -119,3 +119,11 @@ def test_requests_on_a_settled_table_are_compared_with_it_at_once(spark, scratch
     monkeypatch.setattr(runs, "read_stored", lambda *args: read.append(1) or read_stored(*args))
     assert [result.snapshot for _, result in runs.replay_into(spark, folder, root)] == [1, 2, 3, 4]
     assert len(read) == 1
+
+
+def test_replay_cleans_each_file_once(spark, scratch, monkeypatch):
+    folder, cleaned = tables_with(spark, f"{scratch}/in", [("01-06-2024", ""), ("01-13-2024", "-o")]), []
+    clean = replay.clean_lines
+    monkeypatch.setattr(replay, "clean_lines", lambda lines: cleaned.append({r[0] for r in lines.select("file_id").collect()}) or clean(lines))
+    replay.replay_load_runs(spark, folder)
+    assert cleaned == [{1}, {2}]
