@@ -6,6 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from loadwright.contract import STORED_SCHEMA
 from loadwright.functions.keys import folded
 from loadwright.plans import replay, replay_sql, restatements, runs
 from loadwright.sinks.tables import read_stored, versions
@@ -127,3 +128,13 @@ def test_replay_cleans_each_file_once(spark, scratch, monkeypatch):
     monkeypatch.setattr(replay, "clean_lines", lambda lines: cleaned.append({r[0] for r in lines.select("file_id").collect()}) or clean(lines))
     replay.replay_load_runs(spark, folder)
     assert cleaned == [{1}, {2}]
+
+
+def test_ranks_are_not_shuffled(spark):
+    """They repeat every cell of a row, so rows are dealt by key first."""
+    spark.conf.set("spark.sql.debug.maxToStringFields", 100)
+    rows = spark.range(3).selectExpr("string(id) AS key", "int(id) AS order", *[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
+                                                                              for f in STORED_SCHEMA.fields])
+    plan = replay._improvements(rows)._jdf.queryExecution().sparkPlan().toString()
+    above, below = plan.split("REPARTITION_BY_COL")
+    assert "_rank" in above and "_rank" not in below
