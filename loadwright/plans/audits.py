@@ -154,7 +154,8 @@ def strip_leading_zeros(spark: SparkSession, folder: str) -> DataFrame:
 
 def within_file_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Lines repeated cell for cell inside one export file."""
-    lines = read_table(spark, folder, "export_lines")
+    # Nearly all lines differ, so grouping them where they are read would hold whole input splits in memory and save nothing.
+    lines = read_table(spark, folder, "export_lines").repartition("file_id", "invoice_no", "dc_item_no")
     return (lines.groupBy("file_id", *RAW_COLUMNS)
             .agg(F.min("line_no").alias("first_line"), F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)

@@ -41,3 +41,8 @@ def test_positions_follow_the_order_over_partitions(spark):
     got = [(r["pos"], r["size"], r["id"]) for r in found.collect()]
     assert [g[0] for g in got] == list(range(1, 5001))
     assert got == sorted(got, key=lambda g: (-g[1], g[2]))
+
+
+def test_repeated_lines_are_grouped_after_they_are_dealt(spark, data_dir):
+    plan = audits.within_file_repeats(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
