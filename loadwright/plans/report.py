@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.contract import EXPORT_FIELDS, FIELDS, RAW_COLUMNS, STORED_COLUMNS
-from loadwright.functions.cleaning import add_cleaned, cached_columns, clean_cell, identifier, money, present, quantity, ship_date
+from loadwright.functions.cleaning import add_cleaned, cached_columns, clean_cell, identifier, money, quantity, ship_date
 from loadwright.functions.keys import record_key
 from loadwright.operators.sizing import PUSHDOWN_VALUE_LIMIT, column_in
 from loadwright.sources.exports import DEFAULT_WEEK, as_date, file_facts, require_week_files
@@ -46,6 +46,11 @@ def _line_columns() -> dict:
             "bad_cells": F.filter(F.array(*bad), lambda x: x.isNotNull())}
 
 
+def cell_rules() -> list[tuple[str, str, str, int | None]]:
+    """Name, kind, raw column and length limit of each export column, as add_cleaned takes them."""
+    return [(f.name, f.kind, f.source, f.max_length) for f in EXPORT_FIELDS]
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Every export line with its 13 cleaned columns, Record, and its invalid cells.
 
@@ -54,8 +59,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     reason is 'unparseable' or 'too_long'. Raw cells are kept so that reports
     can show them.
     """
-    specs = [(f.name, f.kind, f.source, f.max_length) for f in EXPORT_FIELDS]
-    out = add_cleaned(lines, specs).withColumns(cached_columns(_line_columns))
+    out = add_cleaned(lines, cell_rules()).withColumns(cached_columns(_line_columns))
     out = out.drop(*[f"{f.name}__ok" for f in EXPORT_FIELDS])
     # Counting lines read and lines valid here also keeps later filters on line_ok above this
     # point: Catalyst does not push a filter through an observation, so it reads the flag
@@ -201,12 +205,8 @@ def conform_types(spark: SparkSession, folder: str) -> DataFrame:
     Record is built before lengths are checked; over-long values become NULL.
     """
     lines = read_table(spark, folder, "export_lines")
-    key = record_key(present("store"), identifier("invoice_no")[0], identifier("dc_item_no")[0])
-    cleaned = {}
-    for f in EXPORT_FIELDS:
-        value, ok = clean_cell(f.kind, f.source, f.max_length)
-        cleaned[f.name] = F.when(ok, value)
-    return report_columns(lines.withColumn("Record", key).withColumns(cleaned))
+    cleaned = add_cleaned(lines, cell_rules()).withColumn("Record", record_key("Account", "Invoice", "Item"))
+    return report_columns(cleaned.withColumns({f.name: F.when(F.col(f"{f.name}__ok"), F.col(f.name)) for f in EXPORT_FIELDS}))
 
 
 def clean_column_report(spark: SparkSession, folder: str, sources: tuple[str, ...], rule,
