@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.cleaning import ship_date, strip_leading_zeros
 from loadwright.operators.dedup import number_in_order
-from loadwright.plans.audits import amount_gaps
+from loadwright.plans.audits import amount_gaps, within_file_repeats
+from loadwright.plans.report import conform_types
 
 
 @pytest.mark.parametrize("text, value, ok", [("2024-01-06", date(2024, 1, 6), True), ("2024-01-06\n", None, False)])
@@ -44,5 +45,11 @@ def test_positions_follow_the_order_over_partitions(spark):
 
 
 def test_repeated_lines_are_grouped_after_they_are_dealt(spark, data_dir):
-    plan = audits.within_file_repeats(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    plan = within_file_repeats(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_each_cell_is_parsed_once(spark, data_dir):
+    spark.conf.set("spark.sql.debug.maxToStringFields", 100)
+    plan = conform_types(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == 6  # two quantities and four amounts

@@ -133,7 +133,7 @@ def test_replay_cleans_each_file_once(spark, scratch, monkeypatch):
 def test_ranks_are_not_shuffled(spark):
     """They repeat every cell of a row, so rows are dealt by key first."""
     spark.conf.set("spark.sql.debug.maxToStringFields", 100)
-    rows = spark.range(3).selectExpr("string(id) AS key", "int(id) AS order", *[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
+    rows = spark.range(3).selectExpr("string(id) AS key", "int(id) AS order", *[f"CAST(string(id) AS {f.dataType.simpleString()}) AS {f.name}"
                                                                               for f in STORED_SCHEMA.fields])
     plan = replay._improvements(rows)._jdf.queryExecution().sparkPlan().toString()
     above, below = plan.split("REPARTITION_BY_COL")
