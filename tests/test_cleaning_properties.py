@@ -1,7 +1,7 @@
 """The money and quantity cleaners against a plain-Python statement of the same rules, on generated text."""
 
 import re
-from decimal import ROUND_HALF_EVEN, Decimal
+from decimal import ROUND_HALF_EVEN, Context, Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -24,7 +24,7 @@ def expected_money(text):
     value = float(parts[0])
     if value != value or value in (float("inf"), float("-inf")):
         return None, False
-    cents = Decimal(value).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)
+    cents = Decimal(value).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN, context=Context(prec=400))
     if abs(cents) > LIMIT:
         return None, False
     return cents, True
