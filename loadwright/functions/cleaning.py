@@ -54,6 +54,13 @@ def first_token(c: Column) -> Column:
     return F.regexp_extract(c, FIRST_TOKEN, 1)
 
 
+def _plain_signs(c: Column, dropped: str = "") -> Column:
+    """Accounting text with '(' as a minus sign, without ')', ',' and the other characters to drop."""
+    for sign in "),(" + dropped:  # looks for bytes; translate would make a string of every character
+        c = F.replace(c, F.lit(sign), F.lit("-" if sign == "(" else ""))
+    return c
+
+
 def cents(x: Column | str) -> Column:
     """Round a double to cents from its exact binary value, halves to even.
 
@@ -82,7 +89,7 @@ def money(c: Column | str) -> tuple[Column, Column]:
     token; it must be a decimal number; round its double to cents.
     """
     c = col(c)
-    token = first_token(F.translate(c, "($),", "-"))
+    token = first_token(_plain_signs(c, "$"))
     missing = is_missing(c)
     parsed = _value_from_token("money", c, token)
     return parsed, missing | parsed.isNotNull()
@@ -95,7 +102,7 @@ def quantity(c: Column | str) -> tuple[Column, Column]:
     toward zero; take the first token; it must be a sign and digits in range.
     """
     c = col(c)
-    cut = F.substring_index(F.translate(c, "(),", "-"), ".", 1)
+    cut = F.substring_index(_plain_signs(c), ".", 1)
     token = first_token(cut)
     parsed = F.when(token.rlike(WHOLE_NUMBER), token.try_cast("smallint"))
     missing = is_missing(c)
@@ -145,7 +152,7 @@ def _date_from_parts(parts: Column) -> Column:
     m = F.when(year_first, parts[1]).otherwise(parts[0])
     d = F.when(year_first, parts[2]).otherwise(parts[1])
     iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(parts.isNotNull(), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(parts.isNotNull(), iso.try_cast("date"))
 
 
 def clean_cell(kind: str, c: Column | str, max_length: int | None = None) -> tuple[Column, Column]:
@@ -174,9 +181,9 @@ def _token_of(kind: str, c: Column) -> Column | None:
     if kind == "date":
         return _date_parts(c)
     if kind == "money":
-        return first_token(F.translate(c, "($),", "-"))
+        return first_token(_plain_signs(c, "$"))
     if kind == "quantity":
-        return first_token(F.substring_index(F.translate(c, "(),", "-"), ".", 1))
+        return first_token(F.substring_index(_plain_signs(c), ".", 1))
     return None
 
 
@@ -196,34 +203,36 @@ def _parse_token(kind: str, missing: Column, token: Column) -> Column:
     return F.when(~missing & token.rlike(WHOLE_NUMBER), token.try_cast("smallint"))
 
 
-
 def _cleaning_columns(specs: tuple[tuple[str, str, str, int | None], ...]) -> tuple[dict, dict, dict]:
     """The three projections of add_cleaned, as column expressions (see there)."""
-    first = {}
+    first = {"cells__miss": F.transform(F.array(*[col(src) for _, _, src, _ in specs]), is_missing)}
+    missing = {name: F.get("cells__miss", F.lit(k)) for k, (name, _, _, _) in enumerate(specs)}
     for name, kind, src, _ in specs:
-        first[f"{name}__miss"] = is_missing(src)
         token = _token_of(kind, col(src))
         if token is not None:
             first[f"{name}__tok"] = token
     values = {}
-    for name, kind, src, max_length in specs:
-        missing = F.col(f"{name}__miss")
-        if f"{name}__tok" in first:
-            values[name] = _parse_token(kind, missing, F.col(f"{name}__tok"))
+    amounts = [name for name, kind, _, _ in specs if kind == "money"]
+    if amounts:
+        cells = F.array(*[F.when(~missing[name], F.col(f"{name}__tok")) for name in amounts])
+        values["money__values"] = F.transform(cells, lambda token: _parse_token("money", token.isNull(), token))
+    for name, kind, src, _ in specs:
+        if kind in ("date", "quantity"):
+            values[name] = _parse_token(kind, missing[name], F.col(f"{name}__tok"))
         elif kind == "identifier":
-            values[name] = F.when(~missing, identifier_text(src))
+            values[name] = F.when(~missing[name], identifier_text(src))
         elif kind == "text":
-            values[name] = F.when(~missing, col(src))
-        else:
+            values[name] = F.when(~missing[name], col(src))
+        elif kind != "money":
             raise ValueError(f"no cleaner for kind {kind!r}")
-    flags = {}
-    for name, kind, src, max_length in specs:
-        value = F.col(name)
+    flags = {name: F.get("money__values", F.lit(k)) for k, name in enumerate(amounts)}
+    for name, kind, _, max_length in specs:
+        value = flags.get(name, F.col(name))
         if kind in ("identifier", "text"):
             flags[f"{name}__ok"] = (F.lit(True) if max_length is None
                                    else F.coalesce(F.length(value) <= max_length, F.lit(True)))
         else:
-            flags[f"{name}__ok"] = F.col(f"{name}__miss") | value.isNotNull()
+            flags[f"{name}__ok"] = missing[name] | value.isNotNull()
     return first, values, flags
 
 
@@ -254,6 +263,10 @@ def add_cleaned(df: DataFrame, specs: list[tuple[str, str, str, int | None]]) ->
     before more than once, so the optimizer keeps them apart instead of
     repeating the regular expressions and the number formatting wherever
     they are used, and the expression trees stay small.
+
+    Missing cells and amounts are found by one rule over an array of cells.
+    That keeps the code that Spark generates for a line within the size up to
+    which the JVM compiles a method; beyond it, it would be interpreted.
     """
     first, values, flags = cached_columns(_cleaning_columns, tuple(specs))
-    return df.withColumns(first).withColumns(values).withColumns(flags).drop(*first.keys())
+    return df.withColumns(first).withColumns(values).withColumns(flags).drop(*first.keys(), "money__values")
