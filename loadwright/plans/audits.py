@@ -16,7 +16,6 @@ from loadwright.functions.cleaning import strip_leading_zeros as strip_zeros
 from loadwright.functions.keys import best_first, folded, record_key
 from loadwright.operators.dedup import keep_best, number_in_order, number_within
 from loadwright.operators.sizing import join_checked, restrict_to_keys
-from loadwright.plans.loads import full_rebuild_from_exports
 from loadwright.plans.report import LINE_ID, all_weeks_report, clean_lines, lines_of_files, valid_lines
 from loadwright.sources.exports import SPAN_END, SPAN_START, catalog, file_facts
 from loadwright.sources.tables import read_table, table_scan
@@ -226,19 +225,16 @@ def missing_weeks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _corrections(spark: SparkSession, folder: str) -> DataFrame:
-    files = file_facts(read_table(spark, folder, "export_files")).where(F.col("usable"))
-    lines = valid_lines(clean_lines(lines_of_files(spark, folder, files)))
-    lines = lines.join(files.select("file_id", "received_at"), "file_id")
-    arrival = F.struct("received_at", "file_id", "line_no")
-    per_key = (lines.withColumn("key", folded("Record")).groupBy("key")
-               .agg(F.count_distinct("file_id").alias("files"),
-                    F.min_by("Shipped", arrival).alias("first_shipped"),
-                    F.max_by("Shipped", arrival).alias("last_shipped"))
-               .where(F.col("files") >= 2))
-    kept = full_rebuild_from_exports(spark, folder).select(folded("Record").alias("key"),
-                                                           F.col("Shipped").alias("kept_shipped"))
-    return per_key.join(kept, "key", "left").select("key", "files", "first_shipped", "last_shipped",
-                                                    "kept_shipped")
+    """Keys of two or more files. The row kept of a key has its largest Shipped, so one pass over all rows tells everything."""
+    arrived = read_table(spark, folder, "export_files").select("file_id", "received_at")
+    rows = tagged_rows(spark, folder).select("file_id", "line_no", "Shipped", folded("Record").alias("key"))
+    arrival = F.when(F.col("file_id").isNotNull(), F.struct("received_at", "file_id", "line_no"))  # stored rows have none
+    return (rows.join(arrived, "file_id", "left").groupBy("key")
+            .agg(F.count_distinct("file_id").alias("files"),
+                 F.min_by("Shipped", arrival).alias("first_shipped"),
+                 F.max_by("Shipped", arrival).alias("last_shipped"),
+                 F.max("Shipped").alias("kept_shipped"))
+            .where(F.col("files") >= 2))
 
 
 def key_corrections(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loadwright.contract import MISSING_TOKENS
 from loadwright.functions.cleaning import add_cleaned, identifier, money, quantity, ship_date
 from loadwright.plans.report import clean_lines, invalid_cells
+from tables import golden_tables
 
 INVALID = object()
 
@@ -98,9 +99,9 @@ def test_staged_cleaning_matches_single_rule(spark, kind, rule, cases):
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
 
 
-def test_cleaning_code_is_small_enough_to_be_compiled(spark, data_dir):
+def test_cleaning_code_is_small_enough_to_be_compiled(spark, scratch):
     """The JVM interprets methods of more than 8000 bytes, which takes many times as long."""
-    lines = spark.read.parquet(f"{data_dir}/export_lines.parquet")
+    lines = spark.read.parquet(f"{golden_tables(spark, f'{scratch}/in')}/export_lines.parquet")
     plan = invalid_cells(clean_lines(lines))._jdf.queryExecution().executedPlan()
     stages = spark._jvm.org.apache.spark.sql.execution.debug.__getattr__("package").codegenStringSeq(plan)
     assert max(stages.apply(k)._3().maxMethodCodeSize() for k in range(stages.length())) < 8000

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from loadwright.plans import audits, loads, metrics
 from loadwright.sources.tables import stored_rows
+from tables import golden_tables
 
 
 def rows(df):
@@ -50,3 +51,8 @@ def test_weekly_counts_add_up(spark, data_dir):
     assert all(per_week[w] == by_week.get(w, 0) for w in per_week)
     recon = metrics.weekly_reconciliation(spark, folder).collect()
     assert all(r.loaded == per_week[r.week] and r.kept + r.superseded == r.loaded for r in recon)
+
+
+def test_corrections_clean_each_line_once(spark, scratch):
+    plan = audits.key_corrections(spark, golden_tables(spark, f"{scratch}/in"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("CollectMetrics cleaned_lines") == 1
