@@ -43,17 +43,19 @@ HOT_GROUP_ROWS = 1_000_000
 
 
 def number_within(df: DataFrame, key: Column, order: list[Column], name: str = "rank",
-                  partitions: int | None = None, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+                  partitions: int | None = None, hot_rows: int = HOT_GROUP_ROWS, keys: DataFrame | None = None) -> DataFrame:
     """Add `name`: 1, 2, ... within each key value, by `order` (which must be total).
 
     Skew-safe: no key with more than `hot_rows` rows is gathered into a single
     task. Rows per key are counted first (combined map-side); ordinary keys
     are numbered by a plain window, the hot ones by ranges. When no key is
     hot, that is one shuffle; when the hot keys are too many to broadcast,
-    every key takes the range path.
+    every key takes the range path. Where df is costly to compute, keys may be
+    a cheaper table to count: one column with each key at least as often.
     """
     keyed = df.withColumn("_sk", _sort_key(key))
-    sizes = keyed.groupBy("_sk").agg(F.count(F.lit(1)).alias("_n"))
+    counted = keyed if keys is None else keys.select(_sort_key(F.col(keys.columns[0])).alias("_sk"))
+    sizes = counted.groupBy("_sk").agg(F.count(F.lit(1)).alias("_n"))
     hot = sizes.where(F.col("_n") > hot_rows).select("_sk")
     if hot.isEmpty():
         return _plain_number(keyed, order, name)

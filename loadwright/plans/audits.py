@@ -16,7 +16,7 @@ from loadwright.functions.cleaning import strip_leading_zeros as strip_zeros
 from loadwright.functions.keys import best_first, folded, record_key
 from loadwright.operators.dedup import keep_best, number_in_order, number_within
 from loadwright.operators.sizing import join_checked, restrict_to_keys
-from loadwright.plans.report import LINE_ID, all_weeks_report, clean_lines, lines_of_files, valid_lines
+from loadwright.plans.report import LINE_ID, all_weeks_report, clean_lines, lines_of_files, record_key_report, valid_lines
 from loadwright.sources.exports import SPAN_END, SPAN_START, catalog, file_facts
 from loadwright.sources.tables import read_table, table_scan
 
@@ -39,7 +39,9 @@ def winners(tagged: DataFrame) -> DataFrame:
 def superseded_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows that lose to another row of the same folded key, with their rank (2 or more)."""
     tagged = tagged_rows(spark, folder)
-    ranked = number_within(tagged, folded("Record"), best_first(*SOURCE_ID), name="rank")
+    # Keys need three cells of a line; with those of lines that are not loaded, they are counted without cleaning the others.
+    every = table_scan(spark, folder).select("Record").union(record_key_report(spark, folder).select("Record"))
+    ranked = number_within(tagged, folded("Record"), best_first(*SOURCE_ID), name="rank", keys=every.select(folded("Record")))
     return ranked.where(F.col("rank") >= 2).select(*SOURCE_ID, "rank", *STORED_COLUMNS)
 
 

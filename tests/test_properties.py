@@ -56,3 +56,17 @@ def test_weekly_counts_add_up(spark, data_dir):
 def test_corrections_clean_each_line_once(spark, scratch):
     plan = audits.key_corrections(spark, golden_tables(spark, f"{scratch}/in"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("CollectMetrics cleaned_lines") == 1
+
+
+def test_superseded_rows_count_keys_without_cleaning_lines(spark, scratch, monkeypatch):
+    counted, number_within = [], audits.number_within
+
+    def watched(*args, keys=None, **options):
+        counted.append(keys._jdf.queryExecution().optimizedPlan().toString())
+        return number_within(*args, keys=keys, **options)
+
+    monkeypatch.setattr(audits, "number_within", watched)
+    folder = golden_tables(spark, f"{scratch}/in")
+    superseded = audits.superseded_rows(spark, folder).count()
+    assert "dc_item_no" in counted[0] and "cleaned_lines" not in counted[0]
+    assert superseded == audits.tagged_rows(spark, folder).count() - loads.full_rebuild_from_exports(spark, folder).count()
