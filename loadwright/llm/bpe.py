@@ -30,6 +30,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Token ids gathered at once when decoding.
 DECODE_IDS = 1 << 18
+# Text bytes encoded at once: their words take many times as much memory.
+ENCODE_BYTES = 1 << 20
 
 
 def tokenizer_json(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -172,7 +174,7 @@ def codec_for(description: str) -> BytePairCodec:
 
 def encode_batches(batches: Iterator[pa.RecordBatch], description: str) -> Iterator[pa.RecordBatch]:
     codec = codec_for(description)
-    for batch in slices(batches):
+    for batch in slices(batches, max_bytes=ENCODE_BYTES):
         ids = codec.encode(texts_of(batch))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 

@@ -7,22 +7,35 @@ begins, what the work before needed makes room.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable
 from typing import Any
 
+import pyarrow as pa
+
 _kept: tuple[Any, Any] = (None, None)
 
 
+def return_unused() -> None:
+    """Give memory that was freed back to the system, which Arrow and the C library put off."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None  # only the GNU library has it
+    if trim is not None:
+        trim(0)
+
+
 def keep_nothing() -> None:
     """Make room for work that keeps nothing itself but needs memory."""
     global _kept
     _kept = (None, None)
+    return_unused()
 
 
 def keep_one(key: Any, make: Callable[[], Any]) -> Any:
     """What was made for this key, made anew if something else was kept since."""
     global _kept
     if _kept[0] != key:
-        _kept = (None, None)  # free the old before making the new
+        keep_nothing()  # free the old before making the new
         _kept = (key, make())
     return _kept[1]

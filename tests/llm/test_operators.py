@@ -75,6 +75,15 @@ def test_encoding_of_random_strings(tokenizer):
         assert np.frombuffer(packed, "<u4").tolist() == right.ids, text
 
 
+def test_many_texts_are_encoded_a_few_at_a_time(tokenizer):
+    texts = [LONG] * 150
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(150), "text": texts})
+    parts = list(bpe.encode_batches(iter([batch]), bpe.tokenizer_json()))
+    assert max(part.num_rows for part in parts) * len(LONG) <= 1 << 20
+    ids = np.array(tokenizer.encode(LONG, add_special_tokens=False).ids, "<u4").tobytes()
+    assert [row for part in parts for row in part.column("ids").to_pylist()] == [ids] * 150
+
+
 def test_token_files_keep_document_order(spark, docs, nothing, tokenizer):
     files = token_files.write_token_files(docs, scratch_path(spark, "test"), bpe.tokenizer_json(), file_ids=500)
     found, start = by_id(token_files.read_token_files(files)), 0
