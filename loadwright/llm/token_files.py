@@ -25,6 +25,9 @@ END_OF_DOCUMENT = 0
 FILE_IDS = 64_000_000
 READ_IDS = 1 << 21
 WORDS_TOGETHER = 2000
+# Text bytes encoded at once, and words kept for later texts: small parts leave room for many words.
+ENCODE_BYTES = 1 << 20
+CACHED_WORDS = 2_000_000
 
 _encoders: dict[str, WordwiseEncoder] = {}
 
@@ -55,7 +58,7 @@ def library_encoder(description: str) -> WordwiseEncoder:
                 found += [ids[a:b] for a, b in pairwise([*cuts.tolist(), len(ids)])]
             return found
 
-        _encoders[description] = WordwiseEncoder(encode_pieces, encode_words)
+        _encoders[description] = WordwiseEncoder(encode_pieces, encode_words, CACHED_WORDS)
     return _encoders[description]
 
 
@@ -74,7 +77,7 @@ def write_token_files(docs: DataFrame, folder: str, description: str, end_id: in
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = library_encoder(description), TaskContext.get().partitionId()
         end, writer, uri, files = np.array([end_id], np.uint32), None, None, []
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=ENCODE_BYTES):
             ids = encoder.encode(texts_of(batch))
             for doc_id, packed in zip(batch.column("doc_id").to_pylist(), ids, strict=True):
                 if writer is None:

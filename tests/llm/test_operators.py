@@ -9,6 +9,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from itertools import batched, product
 from math import log
 
 import numpy as np
@@ -84,6 +85,17 @@ def test_many_texts_are_encoded_a_few_at_a_time(tokenizer):
     assert [row for part in parts for row in part.column("ids").to_pylist()] == [ids] * 150
 
 
+def test_words_stay_known_in_a_large_vocabulary(monkeypatch):
+    monkeypatch.setattr(token_files, "_encoders", {})
+    encoder, learnt = token_files.library_encoder(bpe.tokenizer_json()), []
+    encode_words = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words, before: learnt.append(len(words)) or encode_words(words, before))
+    texts = [" " + " ".join(words) for words in batched(map("".join, product("abcdefghij", repeat=6)), 310_000)][:3]
+    first = [encoder.encode([text]) for text in texts][0]
+    assert encoder.encode([texts[0]]) == first
+    assert sum(learnt) == 3 * 310_000
+
+
 def test_token_files_keep_document_order(spark, docs, nothing, tokenizer):
     files = token_files.write_token_files(docs, scratch_path(spark, "test"), bpe.tokenizer_json(), file_ids=500)
     found, start = by_id(token_files.read_token_files(files)), 0
