@@ -15,6 +15,7 @@ from loadwright.functions.keys import best_first, same_key
 from loadwright.operators.dedup import keep_best
 from loadwright.plans.loads import full_rebuild_from_exports
 from loadwright.plans.replay import replay_load_runs
+from loadwright.plans.report import accepted_lines
 from loadwright.session import materialize, scratch_path
 from loadwright.sinks.tables import publish, read_stored
 
@@ -70,7 +71,7 @@ def compare_versions(spark: SparkSession, root: str, older: int, newer: int) ->
 
 def requested_and_rebuilt(spark: SparkSession, folder: str) -> DataFrame:
     """What a full rebuild changes in the table that the requested loads left, both published first."""
-    root = scratch_path(spark, "table")
-    older = publish(replay_load_runs(spark, folder), root, unique=True)
-    newer = publish(full_rebuild_from_exports(spark, folder), root, unique=True)
+    root, lines = scratch_path(spark, "table"), accepted_lines(spark, folder)
+    older = publish(replay_load_runs(spark, folder, lines), root, unique=True)
+    newer = publish(full_rebuild_from_exports(spark, folder, lines), root, unique=True)
     return compare_versions(spark, root, older.number, newer.number)

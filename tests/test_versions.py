@@ -93,3 +93,11 @@ def test_comparison_of_two_versions(spark):
     swap = {"added": "removed", "removed": "added", "changed_from": "changed_to", "changed_to": "changed_from"}
     assert found(new, old) == {(key, swap[change], *row) for key, change, *row in found(old, new)}
     assert found(old, old) == set()
+
+
+def test_lines_are_cleaned_once_for_both_compared_tables(spark, exports, monkeypatch):
+    plans = []
+    monkeypatch.setattr(comparison, "publish", lambda df, *args, **options: (
+        plans.append(df._jdf.queryExecution().analyzed().toString()), publish(df, *args, **options))[1])
+    comparison.requested_and_rebuilt(spark, exports)
+    assert len(plans) == 2 and not any("cleaned_lines" in plan for plan in plans)
