@@ -130,6 +130,14 @@ def test_replay_cleans_each_file_once(spark, scratch, monkeypatch):
     assert cleaned == [{1}, {2}]
 
 
+@pytest.mark.parametrize("modes", [[("01-06-2024", ""), ("01-13-2024", "-o")], [("01-06-2024", "-o"), ("01-13-2024", "")]])
+def test_versions_move_each_row_twice_at_most(spark, scratch, modes):
+    changed = restatements.restated_weeks(spark, tables_with(spark, scratch, modes))
+    plan = changed._jdf.queryExecution().executedPlan().toString()
+    # Once to the rows of its key and request, and once to those of its key.
+    assert plan.count("Exchange hashpartitioning(key") == 2 and "hashpartitioning(_w" not in plan
+
+
 def test_ranks_are_not_shuffled(spark):
     """They repeat every cell of a row, so rows are dealt by key first."""
     spark.conf.set("spark.sql.debug.maxToStringFields", 100)
