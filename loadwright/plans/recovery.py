@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.contract import STORED_COLUMNS
-from loadwright.operators.sizing import restrict_to_keys
+from loadwright.operators.sizing import BROADCAST_ROW_LIMIT, restrict_to_keys
 from loadwright.plans.loads import full_rebuild_from_exports
 from loadwright.plans.report import clean_lines, valid_lines
 from loadwright.plans.runs import LoadResult, apply_load, keep_invalid
-from loadwright.session import materialize, scratch_path
+from loadwright.session import materialize, scratch_path, store
 from loadwright.sinks.tables import publish, read_stored
 from loadwright.sources.exports import file_facts, mapped_headers, missing_names, unknown_names
 from loadwright.sources.tables import read_table
@@ -82,9 +82,12 @@ def recover_files(spark: SparkSession, exports: str, root: str) -> Recovery:
     if batch is None:
         return Recovery(None, recovered, left_out)
     lines = restrict_to_keys(read_table(spark, exports, "export_lines"), repaired, "file_id")
-    cleaned = materialize(clean_lines(lines).select("file_id", "line_no", *STORED_COLUMNS, "line_ok", "bad_cells"))
+    cleaned = store(clean_lines(lines).select("file_id", "line_no", *STORED_COLUMNS, "line_ok", "bad_cells"), "recovered-lines")
     keep_invalid(cleaned, root, f"recovered-{batch}")
-    return Recovery(apply_load(valid_lines(cleaned), root), recovered, left_out)
+    report = valid_lines(cleaned)
+    rows = report.count()
+    load = apply_load(report, root, counts={"uploaded": rows}, full_copy=rows > BROADCAST_ROW_LIMIT)
+    return Recovery(load, recovered, left_out)
 
 
 def table_with_recovered_files(spark: SparkSession, folder: str) -> DataFrame:

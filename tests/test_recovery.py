@@ -3,9 +3,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from loadwright.contract import STORED_SCHEMA
 from loadwright.plans import loads, recovery, runs
-from loadwright.sinks.tables import publish, read_set_aside, read_stored, snapshot_number
+from loadwright.sinks.tables import latest_version, publish, read_set_aside, read_stored, snapshot_number
 from tables import EXPORT_HEADERS, WEEK_1, WEEK_2, write_tables
 
 MISSPELT = ["Stor" if header == "Store" else header for header in EXPORT_HEADERS]
@@ -70,6 +72,33 @@ def test_a_failed_load_leaves_the_table(spark, exports, scratch, monkeypatch):
     assert snapshot_number(spark, root) == 1 and rows(read_stored(spark, root)) == table
 
 
+def test_a_large_recovery_moves_only_the_rows_of_its_keys(spark, exports, scratch, monkeypatch):
+    tables = []
+    for limit in (recovery.BROADCAST_ROW_LIMIT, 0):
+        monkeypatch.setattr(recovery, "BROADCAST_ROW_LIMIT", limit)
+        root = f"{scratch}/table-{limit}"
+        publish(loads.full_rebuild_from_exports(spark, exports), root, unique=True)
+        recovery.recover_files(spark, exports, root)
+        tables.append(rows(read_stored(spark, root)))
+    assert tables[0] == tables[1] and latest_version(spark, root).kind == "full"
+    # Nothing is left to be laid over the table when it is read.
+    assert "Join" not in read_stored(spark, root)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_without_the_reports_keys_are_not_moved(spark, scratch):
+    ids = spark.range(3000).withColumn("Record", F.when(F.col("id") > 0, F.concat(F.lit("A."), F.col("id"))))
+
+    def stored(keys, shipped):
+        values = {f.name: F.lit(None).cast(f.dataType) for f in STORED_SCHEMA.fields}
+        return keys.select(*[c.alias(n) for n, c in (values | {"Record": F.col("Record"), "Shipped": F.lit(shipped).cast("smallint")}).items()])
+
+    table, report = stored(ids, 1), stored(ids.where("id < 20").withColumn("Record", F.lower("Record")), 2)
+    merged = loads.merge_marked(table, report, 20)
+    merged.write.parquet(f"{scratch}/merged")
+    assert rows(spark.read.parquet(f"{scratch}/merged")) == rows(loads.merge(table, report, True))
+    assert merged.where("Shipped = 2").count() == 20
+
+
 def test_nothing_to_recover(spark, scratch):
     files = [(1, "exports/dc-001/other.csv", dt.datetime(2024, 1, 20), EXPORT_HEADERS)]
     folder = write_tables(spark, f"{scratch}/in", files, [])
